@@ -17,6 +17,30 @@ from recsmith.session import materialize
 _PART_BITS = 33
 
 
+def number_in_order(df: DataFrame, order: list, id_col: str, start: int = 1) -> DataFrame:
+    """Add ``id_col``: the 1-based (or ``start``-based) position of each row in ``order``.
+
+    ``order`` is a list of sort columns (use ``Column.desc()`` for descending);
+    it should be a total order for the positions to be repeatable. The sort is
+    Spark's range-partitioned sort, never a single-partition window.
+    """
+    mid = F.monotonically_increasing_id()
+    tagged = df.orderBy(*order).select(
+        "*",
+        F.shiftright(mid, _PART_BITS).alias("_pid"),
+        (mid - F.shiftleft(F.shiftright(mid, _PART_BITS), _PART_BITS)).alias("_pos"),
+    )
+    tagged = materialize(tagged)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    out = tagged.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(id_col, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("bigint")).drop(
+        "_pid", "_pos", "_off"
+    )
+
+
 def assign_dense_ids(
     keys: DataFrame, key: str, id_col: str = "id", start: int | None = 0, num_partitions: int | None = None
 ) -> DataFrame:
