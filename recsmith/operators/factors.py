@@ -89,7 +89,7 @@ class FactorModel:
     item_map: DataFrame | None = None
 
 
-def _needs_renumbering(df: DataFrame, col: str) -> bool:
+def needs_renumbering(df: DataFrame, col: str) -> bool:
     r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     return r["lo"] is not None and (r["lo"] < 0 or r["hi"] > INT32_MAX)
 
@@ -114,10 +114,10 @@ def fit_als(
     """
     data = ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("float").alias("r"))
     user_map = item_map = None
-    if _needs_renumbering(data, "u"):
+    if needs_renumbering(data, "u"):
         user_map = assign_dense_ids(data, "u", "idx")
         data = data.join(user_map, "u").drop("u").withColumnRenamed("idx", "u")
-    if _needs_renumbering(data, "i"):
+    if needs_renumbering(data, "i"):
         item_map = assign_dense_ids(data, "i", "idx")
         data = data.join(item_map, "i").drop("i").withColumnRenamed("idx", "i")
     als = ALS(
