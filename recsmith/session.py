@@ -14,20 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, applying ``spark.checkpoint.dir`` if set."""
+    """The shared folder for durable job output and lineage cuts.
+
+    The session's checkpoint folder (``spark.checkpoint.dir``) when set,
+    otherwise a folder under the session's warehouse directory.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+        return configured
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/recsmith-work"
 
 
 def output_path(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
@@ -39,14 +38,20 @@ def output_path(spark: SparkSession, job: str, out_dir: str | None = None) -> st
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Compute ``df`` once and cut its lineage, in the shared folder.
 
     Used where a plan must be computed exactly once (sampled range boundaries,
     ids taken from partition positions) or where an iterative job would
-    otherwise grow its lineage every round.
+    otherwise grow its lineage every round. A reliable checkpoint when the
+    session has a checkpoint folder, else a Parquet table written under
+    ``checkpoint_root`` and read back.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/recsmith-tmp/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
