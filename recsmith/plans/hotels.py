@@ -47,12 +47,21 @@ def hotel_docs_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dedupe_documents(documents: DataFrame) -> DataFrame:
     """Keep one document per HotelID: the one with the most reviews (null counts as 0).
 
-    ``max_by`` aggregates partially, so each map task ships at most one
+    Among equally full crawls the one whose joined review ids sort first wins.
+
+    ``min_by`` aggregates partially, so each map task ships at most one
     document per hotel into the shuffle.
     """
     n = F.when(F.col("Reviews").isNull(), F.lit(0)).otherwise(F.size("Reviews"))
-    keyed = documents.select(F.col("HotelInfo.HotelID").alias("_hid"), F.struct("HotelInfo", "Reviews").alias("_doc"), n.alias("_n"))
-    kept = keyed.groupBy("_hid").agg(F.max_by("_doc", "_n").alias("_doc"), F.max("_n").alias("n_reviews"))
+    # Equal counts with different reviews are settled by the joined review ids, so the pick is repeatable.
+    ids = F.coalesce(F.array_join(F.transform("Reviews", lambda r: F.coalesce(r["ReviewID"], F.lit(""))), "|"), F.lit(""))
+    keyed = documents.select(
+        F.col("HotelInfo.HotelID").alias("_hid"), F.struct("HotelInfo", "Reviews").alias("_doc"), n.alias("_n"),
+        ids.alias("_ids"),
+    )
+    kept = keyed.groupBy("_hid").agg(
+        F.min_by("_doc", F.struct(-F.col("_n"), F.col("_ids"))).alias("_doc"), F.max("_n").alias("n_reviews")
+    )
     return kept.select("_doc.HotelInfo", "_doc.Reviews", F.col("n_reviews").cast("int"))
 
 
