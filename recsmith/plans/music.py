@@ -10,6 +10,7 @@ from recsmith.functions.text import INTEGER_PATTERN, trim_spaces
 from recsmith.operators.factors import fixed_item_factor, fixed_user_factor
 from recsmith.operators.metrics import percentile_rank_summary, ranking_metrics
 from recsmith.operators.ids import number_in_order
+from recsmith.operators.relational import flag_broken_ids, join_any_of
 from recsmith.plans.common import SAMPLE_SEED, catalog, play_tagged, valid_plays, write_tagged
 from recsmith.session import output_path
 from recsmith.sources.tables import read_table
@@ -32,7 +33,7 @@ def artist_catalog_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def artist_id_audit(spark: SparkSession, sf_dir: str, pattern: str = BROKEN_ID_PATTERN) -> DataFrame:
     """Catalog lines whose whole id matches ``pattern`` (by default: empty or letters only)."""
-    return catalog(spark, sf_dir).where(F.col("id").rlike("^(?:" + pattern + ")$"))
+    return flag_broken_ids(catalog(spark, sf_dir), "id", pattern)
 
 
 def numeric_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -226,14 +227,11 @@ def artist_named_recommendations(spark: SparkSession, sf_dir: str, n: int = 3, o
     The any-of-the-first-n match is an equi-join on exploded ids, never a
     nested-loop join, and the ordered write keeps upstream work parallel.
     """
-    recs = read_table(spark, sf_dir, "artist_recs")
-    firsts = F.array_distinct(
-        F.filter(F.transform(F.slice(F.coalesce("recommendations", F.array()), 1, n), lambda e: e["singerid"]),
-                 lambda x: x.isNotNull())
+    recs = read_table(spark, sf_dir, "artist_recs").select(
+        "userid", F.transform("recommendations", lambda e: e["singerid"]).alias("ids")
     )
-    wanted = recs.select("userid", F.explode(firsts).alias("artist"))
-    names = numeric_catalog(spark, sf_dir).select("artist", F.col("id").alias("singerid"), F.col("name").alias("singername"))
-    out = wanted.join(names, "artist").select("userid", "singerid", "singername")
+    named = join_any_of(recs, "ids", catalog(spark, sf_dir), "id", n=n, out="artist")
+    out = named.select("userid", F.col("id").alias("singerid"), F.col("name").alias("singername"))
     path = output_path(spark, "artist_named_recommendations", out_dir)
     out.orderBy("userid").write.mode("errorifexists").json(path)
     return spark.read.schema("userid bigint, singerid string, singername string").json(path)
