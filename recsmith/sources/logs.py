@@ -8,6 +8,7 @@ check is a native expression; bad text never fails the job.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,14 @@ class Field:
     spark_type: str
 
 
+# Text shape of each field kind (no anchors); none of them can contain a separator.
+_SHAPES = {
+    "int64": r"-?[0-9]+",
+    "decimal": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
+    "number": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
+}
+
+
 def _check(text: Column, kind: str) -> Column:
     if kind == "int64":
         return is_int64(text)
@@ -39,6 +48,26 @@ def _check(text: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def _value_ok(text: Column, kind: str) -> Column:
+    """Range checks left after the shape matched: 64-bit fit or a finite double."""
+    if kind == "int64":
+        return text.try_cast("bigint").isNotNull()
+    d = text.try_cast("double")
+    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+
+
+def line_pattern(sep: str, kinds: list[str], exact_arity: bool = True) -> str:
+    """Whole-line pattern equal to: split on ``sep``, drop trailing empty fields, check arity and shapes.
+
+    Exact arity allows only further separators at the end (the dropped empty
+    fields); otherwise anything may follow a separator after the last field.
+    """
+    q = re.escape(sep)
+    body = q.join("(" + _SHAPES[k] + ")" for k in kinds)
+    tail = f"(?:{q})*" if exact_arity else f"(?:{q}.*)?"
+    return "^" + body + tail + "$"
+
+
 def parse_delimited(
     lines: DataFrame,
     sep: str,
@@ -50,21 +79,26 @@ def parse_delimited(
 
     With ``exact_arity`` a line must have exactly ``len(fields)`` fields after
     trailing empty fields are dropped; otherwise at least that many, extras
-    ignored.
+    ignored. A valid line is recognised by one whole-line pattern plus range
+    checks; the step-by-step split that names the reason runs only for
+    rejected lines.
     """
-    parts = split_fields(F.col(line_col), sep)
+    line = F.col(line_col)
+    shape_ok = line.rlike(line_pattern(sep, [f.kind for f in fields], exact_arity))
+    plain = F.split(line, "\\Q" + sep + "\\E", -1)
+    ok = shape_ok
+    for i, f in enumerate(fields):
+        ok = ok & _value_ok(F.get(plain, i), f.kind)
+    ok = F.coalesce(ok, F.lit(False))
+    parts = split_fields(line, sep)
     n = len(fields)
     arity_ok = (F.size(parts) == n) if exact_arity else (F.size(parts) >= n)
-    error = F.when(F.col(line_col).isNull(), F.lit("null line")).when(~arity_ok, F.lit("field count"))
+    reason = F.when(line.isNull(), F.lit("null line")).when(~arity_ok, F.lit("field count"))
     for i, f in enumerate(fields):
-        error = error.when(~_check(F.get(parts, i), f.kind), F.lit(f"field {i + 1}"))
-    staged = lines.select(F.col(line_col).alias("line"), parts.alias("_parts"))
-    staged = staged.withColumn("error", error)
-    typed = [
-        F.when(F.col("error").isNull(), F.get(F.col("_parts"), i).cast(f.spark_type)).alias(f.name)
-        for i, f in enumerate(fields)
-    ]
-    return staged.select(*typed, "line", "error")
+        reason = reason.when(~_check(F.get(parts, i), f.kind), F.lit(f"field {i + 1}"))
+    reason = reason.otherwise(F.lit("malformed"))
+    typed = [F.when(ok, F.get(plain, i).cast(f.spark_type)).alias(f.name) for i, f in enumerate(fields)]
+    return lines.select(*typed, line.alias("line"), F.when(~ok, reason).alias("error"))
 
 
 def valid(tagged: DataFrame) -> DataFrame:
