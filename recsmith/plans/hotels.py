@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from recsmith.functions.keys import parse_day_date, parse_month_date
 from recsmith.functions.text import INTEGER_PATTERN, is_decimal, is_int64, trim_spaces
 from recsmith.operators.ids import assign_dense_ids
+from recsmith.operators.relational import broadcast_if_small
 from recsmith.session import output_path, write_parquet
 from recsmith.sources.logs import parse_rating_csv
 from recsmith.sources.tables import read_table, read_text
 
 HOTEL_ID_SCHEMA = "userId bigint, hotelId bigint, rating double"
+# Largest lookup table (rows) that a job broadcasts instead of shuffling.
+LOOKUP_BROADCAST_ROWS = 2_000_000
 
 
 def docs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,6 +191,10 @@ def hotel_name_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = docs(spark, sf_dir).select(
         hotel_number("HotelInfo.HotelID").alias("_hid"), F.col("HotelInfo.Name").alias("hotel_name")
     ).where(F.col("_hid").isNotNull())
+    # One row per crawled document: broadcast when a count proves it small, which also
+    # spreads the hottest hotel's reviews over every task; otherwise adaptive execution
+    # splits the hot partition of the sort-merge join.
+    names = broadcast_if_small(names, LOOKUP_BROADCAST_ROWS)
     return reviews.join(names, reviews["offering_id"] == names["_hid"], "left").select("id", "offering_id", "hotel_name")
 
 
@@ -204,6 +211,7 @@ def hotel_named_recommendations(spark: SparkSession, sf_dir: str, out_dir: str |
     names = docs(spark, sf_dir).select(
         hotel_number("HotelInfo.HotelID").alias("itemID"), F.col("HotelInfo.Name").alias("itemName")
     ).where(F.col("itemID").isNotNull())
+    names = broadcast_if_small(names, LOOKUP_BROADCAST_ROWS)
     out = items.join(users, "userID").join(names, "itemID").select("Author", "userID", "itemName", "itemID")
     path = output_path(spark, "hotel_named_recommendations", out_dir)
     out.write.mode("errorifexists").json(path)

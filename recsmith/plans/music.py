@@ -126,14 +126,12 @@ def stored_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recs_with_truth_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stored list beside the ascending set of artists the user played (count > 0)."""
-    plays = valid_plays(spark, sf_dir)
+    pairs = played_pairs(spark, sf_dir)
     lists = stored_lists(spark, sf_dir)
-    players = plays.select(F.col("user").alias("userid")).distinct()
+    players = pairs.select(F.col("user").alias("userid")).distinct()
     relevant = (
-        plays.where(F.col("count") > 0)
-        .select(F.col("user").alias("userid"), "artist")
-        .distinct()
-        .groupBy("userid")
+        pairs.where("positive")
+        .groupBy(F.col("user").alias("userid"))
         .agg(F.array_sort(F.collect_list("artist")).alias("relevant"))
     )
     return (
@@ -147,16 +145,27 @@ def recs_with_truth_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def played_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per played (user, artist): summed count and whether any count was positive.
+
+    Every ranking job derives its users and relevant sets from this one
+    aggregate, so the log is scanned and shuffled once.
+    """
+    return valid_plays(spark, sf_dir).groupBy("user", "artist").agg(
+        F.sum(F.col("count").cast("double")).alias("plays"), F.max(F.col("count") > 0).alias("positive")
+    )
+
+
 def _ranking_inputs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    plays = valid_plays(spark, sf_dir)
+    pairs = played_pairs(spark, sf_dir)
     lists = stored_lists(spark, sf_dir).join(
-        plays.select(F.col("user").alias("userid")).distinct(), "userid", "left_semi"
+        pairs.select(F.col("user").alias("userid")).distinct(), "userid", "left_semi"
     )
     users = lists.select(F.col("userid").alias("user"))
     ranked = lists.select(
         F.col("userid").alias("user"), F.posexplode(F.array_distinct("items")).alias("pos0", "item")
     ).select("user", (F.col("pos0") + 1).alias("pos"), "item")
-    relevant = plays.where(F.col("count") > 0).select("user", F.col("artist").alias("item")).distinct()
+    relevant = pairs.where("positive").select("user", F.col("artist").alias("item"))
     return ranked, relevant, users
 
 
@@ -178,13 +187,8 @@ def stored_recs_mpr(spark: SparkSession, sf_dir: str) -> DataFrame:
     List positions are exploded and joined on (user, artist), so no played
     set is gathered per user and a hot user spreads over the pair key.
     """
-    plays = valid_plays(spark, sf_dir)
     lists = stored_lists(spark, sf_dir)
-    pairs = (
-        plays.join(lists.select(F.col("userid").alias("user")), "user", "left_semi")
-        .groupBy("user", "artist")
-        .agg(F.sum(F.col("count").cast("double")).alias("plays"))
-    )
+    pairs = played_pairs(spark, sf_dir).join(lists.select(F.col("userid").alias("user")), "user", "left_semi")
     positions = (
         lists.select(
             F.col("userid").alias("user"), F.size("items").alias("_len"),
