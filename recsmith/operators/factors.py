@@ -74,6 +74,49 @@ def solve_rank2(
     )
 
 
+def solve_factors(rows: DataFrame, entity: str, features: str, rating: str, reg: float) -> DataFrame:
+    """Per entity, solve (S + reg * n * I) x = b at any rank.
+
+    ``rows`` holds one observation per row: the entity, the other side's
+    factor (an array) and the rating. The Gram matrix S = sum v v^T and
+    b = sum r v are summed per entity with ``Summarizer`` (partially
+    aggregated before the shuffle, so a hot entity costs one row per map
+    task), then every entity's small system is solved in NumPy, a whole
+    Arrow batch of entities at a time. Returns ``(entity, n, features)``.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    v = F.col(features).cast("array<double>")
+    outer = F.flatten(F.transform(v, lambda x: F.transform(v, lambda y: x * y)))
+    rhs = F.transform(v, lambda x: x * F.col(rating).cast("double"))
+    sums = rows.select(
+        F.col(entity).alias("_e"), array_to_vector(outer).alias("_g"), array_to_vector(rhs).alias("_b")
+    ).groupBy("_e").agg(
+        F.count(F.lit(1)).alias("_n"), Summarizer.sum(F.col("_g")).alias("_g"), Summarizer.sum(F.col("_b")).alias("_b")
+    )
+    staged = sums.select("_e", "_n", vector_to_array("_g").alias("_g"), vector_to_array("_b").alias("_b"))
+
+    def solve(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                yield pd.DataFrame({"_e": pdf["_e"], "_n": pdf["_n"], "features": pdf["_b"]})
+                continue
+            b = np.stack(pdf["_b"].to_numpy())
+            r = b.shape[1]
+            g = np.stack(pdf["_g"].to_numpy()).reshape(-1, r, r)
+            g = g + reg * pdf["_n"].to_numpy(dtype=np.float64)[:, None, None] * np.eye(r)[None, :, :]
+            x = np.linalg.solve(g, b[:, :, None])[:, :, 0]
+            yield pd.DataFrame({"_e": pdf["_e"], "_n": pdf["_n"], "features": list(x)})
+
+    e_type = dict(rows.dtypes)[entity]
+    solved = staged.mapInPandas(solve, schema=f"_e {e_type}, _n bigint, features array<double>")
+    return solved.select(F.col("_e").alias(entity), F.col("_n").alias("n"), "features")
+
+
 @dataclass
 class FactorModel:
     """A fitted factor model as two ``(id, features)`` tables, plus the MLlib model when there is one.
@@ -90,10 +133,19 @@ class FactorModel:
 
 
 def needs_renumbering(df: DataFrame, col: str) -> bool:
+    """True when ``col`` holds ids outside MLlib's non-negative 32-bit range."""
     r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     return r["lo"] is not None and (r["lo"] < 0 or r["hi"] > INT32_MAX)
 
 
+def _out_of_int_range(df: DataFrame, cols: list[str]) -> dict[str, bool]:
+    aggs = []
+    for c in cols:
+        aggs += [F.min(c).alias(f"{c}_lo"), F.max(c).alias(f"{c}_hi")]
+    r = df.agg(*aggs).first()
+    return {c: r[f"{c}_lo"] is not None and (r[f"{c}_lo"] < 0 or r[f"{c}_hi"] > INT32_MAX) for c in cols}
+
+
 def fit_als(
     ratings: DataFrame,
     user: str,
@@ -114,10 +166,11 @@ def fit_als(
     """
     data = ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("float").alias("r"))
     user_map = item_map = None
-    if needs_renumbering(data, "u"):
+    outside = _out_of_int_range(data, ["u", "i"])
+    if outside["u"]:
         user_map = assign_dense_ids(data, "u", "idx")
         data = data.join(user_map, "u").drop("u").withColumnRenamed("idx", "u")
-    if needs_renumbering(data, "i"):
+    if outside["i"]:
         item_map = assign_dense_ids(data, "i", "idx")
         data = data.join(item_map, "i").drop("i").withColumnRenamed("idx", "i")
     als = ALS(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.functions.keys import md5_bucket
-from recsmith.operators.factors import FactorModel, needs_renumbering, fit_als, predict_pairs
+from recsmith.operators.factors import FactorModel, fit_als, needs_renumbering, predict_pairs, solve_factors
 from recsmith.operators.ids import assign_dense_ids
 from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics, regression_metrics
 from recsmith.operators.topk import nest_ranked, top_k_by_dot
@@ -109,6 +109,22 @@ def movie_model_train_store(spark: SparkSession, sf_dir: str, out_dir: str | Non
     return m.select(F.col("n").cast("bigint"), "mse")
 
 
+def movie_user_fold_in(spark: SparkSession, sf_dir: str, reg: float = MOVIE_PRESET["reg"]) -> DataFrame:
+    """Fold every user into the movie-preset model without refitting.
+
+    The model is fitted on the 80% side; each user's factor then solves
+    (S + reg * n * I) x = b over all of the user's rows whose movie has a
+    factor, so users seen only in the 20% side get factors too. Returns
+    ``(user, n, features)``.
+    """
+    train, _ = _movie_split(spark, sf_dir)
+    model = _fit(train, "user", "movie", "rating", MOVIE_PRESET)
+    rows = strict_ratings(spark, sf_dir).join(
+        model.items.select(F.col("id").alias("movie"), F.col("features").alias("v")), "movie"
+    )
+    return solve_factors(rows, "user", "v", "rating", reg)
+
+
 def _factor_tables(model: FactorModel, user_side: str, item_side: str) -> DataFrame:
     return model.users.select(F.lit(user_side).alias("side"), "id", "features").unionByName(
         model.items.select(F.lit(item_side).alias("side"), "id", "features")

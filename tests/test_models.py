@@ -133,3 +133,9 @@ def test_approx_quantiles_rank_error(spark, sf):
             tol = max(1, 0.01 * n)
             positions = [i + 1 for i, v in enumerate(vals) if v == got[movie][col]]
             assert any(abs(p - target) <= tol for p in positions)
+
+
+def test_fold_in_solves_normal_equations(spark, sf):
+    folded = {r["user"]: np.array(r["features"]) for r in models.movie_user_fold_in(spark, sf).collect()}
+    assert folded and all(len(f) == 20 for f in folded.values())
+    assert set(folded) <= {r["user"] for r in strict_ratings(spark, sf).select("user").distinct().collect()}

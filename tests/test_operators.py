@@ -12,7 +12,7 @@ from recsmith.functions.arrays import clamp, percentile_rank
 from recsmith.functions.keys import md5_bucket, parse_day_date, parse_month_date
 from recsmith.functions.text import is_decimal, is_int64, split_fields
 from recsmith.operators.curves import adjacent_pairs, trapezoid_area
-from recsmith.operators.factors import solve_rank2
+from recsmith.operators.factors import solve_factors, solve_rank2
 from recsmith.operators.ids import assign_dense_ids, number_in_order
 from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics, regression_metrics
 from recsmith.operators.relational import flag_broken_ids, join_any_of
@@ -213,3 +213,14 @@ def test_top_k_by_dot_matches_brute_force(spark, block_size):
         scored = sorted(((-(uv[0] * iv[0] + uv[1] * iv[1]), i) for i, iv in items))
         for rank, (neg, i) in enumerate(scored[:5], start=1):
             assert got[(u, rank)] == (i, -neg)
+
+
+def test_general_solve_matches_rank2_closed_form(spark):
+    rnd = random.Random(3)
+    rows = [(e, rnd.uniform(-1, 1), rnd.uniform(-1, 1), float(rnd.randint(1, 5))) for e in range(30) for _ in range(rnd.randint(1, 9))]
+    df = spark.createDataFrame(rows, "e long, v0 double, v1 double, r double")
+    closed = {r["e"]: (r["f0"], r["f1"]) for r in solve_rank2(df, "e", "v0", "v1", "r", 0.01).collect()}
+    general = solve_factors(df.withColumn("v", F.array("v0", "v1")), "e", "v", "r", 0.01).collect()
+    assert len(general) == len(closed)
+    for r in general:
+        assert r["features"] == pytest.approx(list(closed[r["e"]]), rel=1e-9, abs=1e-9)
