@@ -43,6 +43,25 @@ def _blocks(count: int, block_size: int) -> int:
     return max(1, math.ceil(count / block_size))
 
 
+def _top_k_cells(scores: np.ndarray, cids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) indices of each row's k best cells: score descending, then candidate id.
+
+    A partition finds each row's k-th largest score in linear time; only the
+    cells at or above it (the winners plus any ties at the cut) are sorted.
+    """
+    n_rows, n_cols = scores.shape
+    kk = min(k, n_cols)
+    if kk == 0 or n_rows == 0:
+        return np.array([], np.int64), np.array([], np.int64)
+    kth = np.partition(scores, n_cols - kk, axis=1)[:, n_cols - kk]
+    rows, cols = np.nonzero(scores >= kth[:, None])
+    order = np.lexsort((cids[cols], -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, np.arange(n_rows))
+    keep = (np.arange(rows.size) - starts[rows]) < kk
+    return rows[keep], cols[keep]
+
+
 def top_k_by_dot(
     queries: DataFrame,
     candidates: DataFrame,
@@ -85,22 +104,13 @@ def top_k_by_dot(
             return pd.DataFrame(
                 {"qid": np.array([], np.int64), "cid": np.array([], np.int64), "score": np.array([], np.float64)}
             )
-        cpdf = cpdf.sort_values("cid", kind="stable")
         qm = np.stack(qpdf["qv"].to_numpy()).astype(np_type, copy=False)
         cm = np.stack(cpdf["cv"].to_numpy()).astype(np_type, copy=False)
+        qids = qpdf["qid"].to_numpy()
+        cids = cpdf["cid"].to_numpy()
         scores = qm @ cm.T
-        kk = min(k, scores.shape[1])
-        # Stable sort on -score keeps candidate-id order among equal scores.
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(scores.shape[0]), kk)
-        cols = order.reshape(-1)
-        return pd.DataFrame(
-            {
-                "qid": qpdf["qid"].to_numpy()[rows],
-                "cid": cpdf["cid"].to_numpy()[cols],
-                "score": scores[rows, cols].astype(np.float64),
-            }
-        )
+        rows, cols = _top_k_cells(scores, cids, k)
+        return pd.DataFrame({"qid": qids[rows], "cid": cids[cols], "score": scores[rows, cols].astype(np.float64)})
 
     per_block = (
         q_rep.groupBy("qb", "cb")
