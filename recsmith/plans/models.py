@@ -23,7 +23,7 @@ from recsmith.plans.common import (
     TRAIN_BUCKETS, loose_ratings, strict_ratings, valid_plays,
 )
 from recsmith.plans.hotels import hotel_docs_to_ratings
-from recsmith.plans.movies import centre_and_binarise, relevant_lists, split_ratings
+from recsmith.plans.movies import centre_and_binarise, split_ratings
 from recsmith.plans.music import downsample_plays
 from recsmith.session import materialize, output_path, write_parquet
 from recsmith.sources.tables import read_table
@@ -177,10 +177,6 @@ def movie_ranking_report(spark: SparkSession, sf_dir: str, n: int = 10) -> DataF
     return out
 
 
-def user_relevant_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return relevant_lists(loose_ratings(spark, sf_dir))
-
-
 def _hotel_split(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     ratings = hotel_docs_to_ratings(spark, sf_dir)
     b = md5_bucket(SPLIT_SEED, "userId", "hotelId")

@@ -229,7 +229,7 @@ def als_iteration_trace(spark: SparkSession, sf_dir: str, rounds: int = 5) -> Da
 
     Each round solves every movie from the current user factors, then every
     user from the new movie factors. Cells are materialised once and each
-    round's factors are checkpointed, so lineage stays one round deep.
+    round's user factors are checkpointed, so lineage stays one round deep.
     """
     cells = materialize(current_cells(spark, sf_dir))
     u0, u1 = fixed_user_factor("user")
@@ -237,7 +237,7 @@ def als_iteration_trace(spark: SparkSession, sf_dir: str, rounds: int = 5) -> Da
     results = []
     for r in range(1, rounds + 1):
         by_movie = cells.join(users.select("user", F.col("f0").alias("v0"), F.col("f1").alias("v1")), "user")
-        movies = materialize(solve_rank2(by_movie, "movie", "v0", "v1", "r", REG))
+        movies = solve_rank2(by_movie, "movie", "v0", "v1", "r", REG)
         by_user = cells.join(movies.select("movie", F.col("f0").alias("v0"), F.col("f1").alias("v1")), "movie")
         solved = materialize(_rank2_with_residual(by_user, "user", "v0", "v1", "r", REG))
         users = solved.select("user", "f0", "f1")
@@ -281,22 +281,36 @@ def _top_by_vector(queries: DataFrame, q_id: str, q_key: F.Column, q_vec, candid
     return qs.join(lists, "_key").select(q_id, "rank", "_cand", "score")
 
 
+def _distinct_users_and_movies(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct users and distinct movies of the valid rows, from one scan and one shuffle."""
+    rows = strict_ratings(spark, sf_dir)
+    keys = materialize(
+        rows.select(
+            F.explode(F.array(F.struct(F.lit("u").alias("side"), F.col("user").alias("id")),
+                              F.struct(F.lit("m").alias("side"), F.col("movie").alias("id")))).alias("k")
+        ).select("k.side", "k.id").distinct()
+    )
+    users = keys.where(F.col("side") == "u").select(F.col("id").alias("user"))
+    items = keys.where(F.col("side") == "m").select(F.col("id").alias("movie"))
+    return users, items
+
+
 def fixed_factor_top_items(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Top k movies per user under the formula factors (rated movies included)."""
-    rows = strict_ratings(spark, sf_dir)
+    users, items = _distinct_users_and_movies(spark, sf_dir)
     out = _top_by_vector(
-        rows, "user", _vector_key_user(), lambda c: fixed_user_factor(c),
-        rows, "movie", _vector_key_movie(), lambda c: fixed_item_factor(c), k,
+        users, "user", _vector_key_user(), lambda c: fixed_user_factor(c),
+        items, "movie", _vector_key_movie(), lambda c: fixed_item_factor(c), k,
     )
     return out.select("user", "rank", F.col("_cand").alias("movie"), "score")
 
 
 def fixed_factor_top_users(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Top k users per movie under the formula factors."""
-    rows = strict_ratings(spark, sf_dir)
+    users, items = _distinct_users_and_movies(spark, sf_dir)
     out = _top_by_vector(
-        rows, "movie", _vector_key_movie(), lambda c: fixed_item_factor(c),
-        rows, "user", _vector_key_user(), lambda c: fixed_user_factor(c), k,
+        items, "movie", _vector_key_movie(), lambda c: fixed_item_factor(c),
+        users, "user", _vector_key_user(), lambda c: fixed_user_factor(c), k,
     )
     return out.select("movie", "rank", F.col("_cand").alias("user"), "score")
 

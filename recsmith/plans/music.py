@@ -12,7 +12,7 @@ from recsmith.operators.metrics import percentile_rank_summary, ranking_metrics
 from recsmith.operators.ids import number_in_order
 from recsmith.operators.relational import flag_broken_ids, join_any_of
 from recsmith.plans.common import SAMPLE_SEED, catalog, play_tagged, valid_plays, write_tagged
-from recsmith.session import output_path
+from recsmith.session import materialize, output_path
 from recsmith.sources.tables import read_table
 
 # Catalog ids that are empty or made only of ASCII letters.
@@ -149,10 +149,13 @@ def played_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per played (user, artist): summed count and whether any count was positive.
 
     Every ranking job derives its users and relevant sets from this one
-    aggregate, so the log is scanned and shuffled once.
+    aggregate, computed once (a table far smaller than the raw log), so the
+    log is scanned and shuffled once however many branches read it.
     """
-    return valid_plays(spark, sf_dir).groupBy("user", "artist").agg(
-        F.sum(F.col("count").cast("double")).alias("plays"), F.max(F.col("count") > 0).alias("positive")
+    return materialize(
+        valid_plays(spark, sf_dir).groupBy("user", "artist").agg(
+            F.sum(F.col("count").cast("double")).alias("plays"), F.max(F.col("count") > 0).alias("positive")
+        )
     )
 
 
@@ -216,9 +219,7 @@ def stored_recs_mpr(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def play_rank_evaluator(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """The tuning evaluator's MPR at k on formula-scored play pairs, plain and play-weighted."""
-    pairs = valid_plays(spark, sf_dir).groupBy("user", "artist").agg(
-        F.sum(F.col("count").cast("double")).alias("plays")
-    )
+    pairs = played_pairs(spark, sf_dir)
     u0, u1 = fixed_user_factor("user")
     a0, a1 = fixed_item_factor("artist")
     scored = pairs.withColumn("prediction", u0 * a0 + u1 * a1)
