@@ -215,3 +215,16 @@ def predict_pairs(
     )
     score = F.when(F.col("_uf").isNull() | F.col("_if").isNull(), F.lit(float("nan")).cast("float")).otherwise(dot)
     return joined.withColumn(out, score).drop("_uf", "_if")
+
+
+def save_factor_model(model: FactorModel, path: str) -> None:
+    """Write both factor tables (and the MLlib model when there is one) under ``path``."""
+    model.users.write.mode("errorifexists").parquet(f"{path}/user_factors")
+    model.items.write.mode("errorifexists").parquet(f"{path}/item_factors")
+    if model.als is not None and model.user_map is None and model.item_map is None:
+        model.als.write().save(f"{path}/als")
+
+
+def load_factor_model(spark, path: str) -> FactorModel:
+    """Read a model written by ``save_factor_model``."""
+    return FactorModel(users=spark.read.parquet(f"{path}/user_factors"), items=spark.read.parquet(f"{path}/item_factors"))

@@ -140,3 +140,64 @@ def sql_global_view(df: DataFrame, name: str, query: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 20, order: list[str | Column] | None = None) -> DataFrame:
     """The first n rows in a stated order (a top-n report, not a sample)."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], on_error: str = "null") -> DataFrame:
+    """Cast columns to the given types without failing the job on bad values.
+
+    ``on_error='null'`` turns a bad value into null; ``'fail'`` raises a
+    named error for the first bad value met; ``'drop'`` removes its row.
+    """
+    cols, bad = [], F.lit(False)
+    for c in df.columns:
+        if c not in types:
+            cols.append(F.col(c))
+            continue
+        converted = F.col(c).try_cast(types[c])
+        failed = F.col(c).isNotNull() & converted.isNull()
+        bad = bad | failed
+        if on_error == "fail":
+            converted = F.when(failed, F.raise_error(F.concat(F.lit(f"bad value in {c}: "), F.col(c).cast("string")))).otherwise(converted)
+        cols.append(converted.alias(c))
+    if on_error == "drop":
+        return df.where(~bad).select(*cols)
+    return df.select(*cols)
+
+
+def fill_nulls(df: DataFrame, value: float = 0, cols: list[str] | None = None) -> DataFrame:
+    """Replace nulls in numeric columns (NaN is left alone)."""
+    return df.na.fill(value, subset=cols) if cols else df.na.fill(value)
+
+
+def distinct_keys(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Remove duplicate rows, or rows duplicated on ``cols``."""
+    return df.dropDuplicates(cols) if cols else df.dropDuplicates()
+
+
+def join_predictions(actual: DataFrame, predicted: DataFrame, keys: tuple[str, str] = ("user", "item")) -> DataFrame:
+    """Inner join of observed and predicted rows on the composite (user, item) key."""
+    return actual.join(predicted, list(keys))
+
+
+def join_group_lists(rows: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """Attach each key's list (one row per key) to its detail rows, or to another per-key list."""
+    return rows.join(lists, key)
+
+
+def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
+    """Pack numeric columns, in order and unscaled, into a double array column."""
+    return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))
+
+
+def map_rows(df: DataFrame, fn, schema: str) -> DataFrame:
+    """Apply a Python function to each pandas batch of rows (Arrow-batched, never row by row).
+
+    ``fn`` takes and returns a pandas DataFrame; prefer column expressions
+    whenever the logic can be written with them.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            yield fn(pdf)
+
+    return df.mapInPandas(run, schema=schema)

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.functions.keys import md5_bucket
-from recsmith.operators.factors import FactorModel, fit_als, needs_renumbering, predict_pairs, solve_factors
+from recsmith.operators.factors import (
+    FactorModel, fit_als, load_factor_model, needs_renumbering, predict_pairs, save_factor_model, solve_factors,
+)
 from recsmith.operators.ids import assign_dense_ids
 from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics, regression_metrics
 from recsmith.operators.topk import nest_ranked, top_k_by_dot
@@ -87,15 +89,13 @@ def movie_model_train_store(spark: SparkSession, sf_dir: str, out_dir: str | Non
     rows = materialize(strict_ratings(spark, sf_dir))
     model = _fit(rows, "user", "movie", "rating", STORE_PRESET)
     path = output_path(spark, "movie_model_train_store", out_dir)
-    model.users.write.parquet(f"{path}/user_factors")
-    model.items.write.parquet(f"{path}/item_factors")
-    reloaded = FactorModel(spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/item_factors"))
+    save_factor_model(model, path)
+    reloaded = load_factor_model(spark, path)
     pairs = rows.select("user", "movie").distinct()
     p1 = predict_pairs(model, pairs, "user", "movie", cold_start="nan").withColumnRenamed("prediction", "p1")
     p2 = predict_pairs(reloaded, pairs, "user", "movie", cold_start="nan").withColumnRenamed("prediction", "p2")
     checks = [p1.join(p2, ["user", "movie"]).where(~F.col("p1").eqNullSafe(F.col("p2")))]
     if model.als is not None and model.user_map is None and model.item_map is None:
-        model.als.write().save(f"{path}/als")
         loaded = ALSModel.load(f"{path}/als")
         als_pairs = pairs.select(F.col("user").cast("int").alias("u"), F.col("movie").cast("int").alias("i"))
         a1 = model.als.transform(als_pairs).withColumnRenamed("prediction", "a1")

@@ -15,7 +15,8 @@ from recsmith.operators.curves import adjacent_pairs, trapezoid_area
 from recsmith.operators.factors import solve_factors, solve_rank2
 from recsmith.operators.ids import assign_dense_ids, number_in_order
 from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics, regression_metrics
-from recsmith.operators.relational import flag_broken_ids, join_any_of
+from recsmith.operators.relational import cast_columns, flag_broken_ids, join_any_of, map_rows
+from recsmith.sources.files import scan_text_charset
 from recsmith.operators.topk import top_k_by_dot, top_k_per_group
 from recsmith.plans.points import cluster_report, fit_centres
 from recsmith.sources import logs
@@ -224,3 +225,25 @@ def test_general_solve_matches_rank2_closed_form(spark):
     assert len(general) == len(closed)
     for r in general:
         assert r["features"] == pytest.approx(list(closed[r["e"]]), rel=1e-9, abs=1e-9)
+
+
+def test_cast_columns_policies(spark):
+    df = spark.createDataFrame([("1", "a"), ("x", "b"), (None, "c")], "n string, s string")
+    assert [r["n"] for r in cast_columns(df, {"n": "int"}).collect()] == [1, None, None]
+    assert [r["s"] for r in cast_columns(df, {"n": "int"}, on_error="drop").collect()] == ["a", "c"]
+    with pytest.raises(Exception, match="bad value in n"):
+        cast_columns(df, {"n": "int"}, on_error="fail").collect()
+
+
+def test_map_rows_runs_python_per_batch(spark):
+    df = spark.range(10).select(F.col("id").cast("double").alias("x"))
+    out = map_rows(df, lambda pdf: pdf.assign(y=pdf["x"] * 2), "x double, y double").collect()
+    assert sorted(r["y"] for r in out) == [2.0 * i for i in range(10)]
+
+
+def test_charset_lines_round_trip(spark, tmp_path):
+    path = tmp_path / "latin1.txt"
+    # Made-up catalog lines in ISO-8859-1.
+    path.write_bytes("1\tCafé\n2\tNaïve\n".encode("iso-8859-1"))
+    got = [r["value"] for r in scan_text_charset(spark, str(path)).collect()]
+    assert got == ["1\tCafé", "2\tNaïve"]
