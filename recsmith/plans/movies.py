@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recsmith.functions.keys import md5_bucket
 from recsmith.operators.curves import adjacent_pairs, trapezoid_area
 from recsmith.operators.factors import fixed_item_factor, fixed_user_factor, solve_rank2
+from recsmith.operators.ids import number_in_order
 from recsmith.operators.metrics import regression_metrics
 from recsmith.operators.topk import top_k_by_dot, top_k_per_group
 from recsmith.plans.common import SPLIT_SEED, TRAIN_BUCKETS, loose_ratings, rating_tagged, strict_ratings, write_tagged
@@ -367,11 +368,28 @@ def rating_curve_area(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def movie_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per movie: raters with a current rating, their mean current rating, all versions, and a rank.
+
+    Current ratings are the latest version per (user, movie); rank orders
+    movies by raters descending, then movie ascending, without ties.
+    """
+    cells = latest_per_pair(strict_ratings(spark, sf_dir))
+    per_movie = cells.groupBy("movie").agg(
+        F.count(F.lit(1)).cast("bigint").alias("raters"),
+        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+        F.sum("n_versions").cast("bigint").alias("n_versions"),
+    )
+    return number_in_order(per_movie, [F.col("raters").desc(), F.col("movie").asc()], "rank").select(
+        "movie", "raters", "mean_rating", "n_versions", "rank"
+    )
+
+
 __all__ = [
     "rating_lines_strict", "rating_lines_loose", "latest_ratings_upsert", "rating_split_assign",
     "centred_binary_ratings", "movie_rating_summary", "user_relevant_items", "rating_year_distribution",
     "approx_movie_rating_quantiles", "fixed_factor_predictions", "regression_metrics_fixed",
     "item_factor_solve", "user_fold_in", "reconstruction_rmse", "als_iteration_trace",
     "fixed_factor_top_items", "fixed_factor_top_users", "cold_start_policies", "rating_curve_pairs",
-    "rating_curve_area",
+    "rating_curve_area", "movie_popularity",
 ]

@@ -139,3 +139,12 @@ def test_fold_in_solves_normal_equations(spark, sf):
     folded = {r["user"]: np.array(r["features"]) for r in models.movie_user_fold_in(spark, sf).collect()}
     assert folded and all(len(f) == 20 for f in folded.values())
     assert set(folded) <= {r["user"] for r in strict_ratings(spark, sf).select("user").distinct().collect()}
+
+
+def test_segments_cover_every_listener_once(spark, sf):
+    from recsmith.plans import points
+
+    rows = points.play_user_segments(spark, sf).collect()
+    n_users = valid_plays(spark, sf).select("user").distinct().count()
+    assert len(rows) == 4 and sum(r["n_rows"] for r in rows) == n_users
+    assert [r["center"] for r in rows] == sorted(r["center"] for r in rows)
