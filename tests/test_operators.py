@@ -23,12 +23,14 @@ from recsmith.sources import logs
 
 
 def test_split_drops_trailing_empty_fields(spark):
+    # Separator-heavy lines made up for the test.
     df = spark.createDataFrame([("a::b::",), ("a::::b",), ("::::",), ("",), ("a:::",)], "line string")
     got = [r[0] for r in df.select(split_fields("line", "::")).collect()]
     assert got == [["a", "b"], ["a", "", "b"], [], [""], ["a", ":"]]
 
 
 def test_number_checks(spark):
+    # Well-formed and deliberately broken number texts, made up for the test.
     df = spark.createDataFrame(
         [("12",), ("-3",), ("+3",), (" 3",), ("99999999999999999999",), ("4.0",), ("1.5e2",), ("NaN",), ("",)],
         "s string",
@@ -42,6 +44,7 @@ def test_number_checks(spark):
 
 
 def test_play_line_arity(spark):
+    # One good play line and four deliberately malformed ones, made up for the test.
     df = spark.createDataFrame([("1 2 3 ",), ("1 2",), ("x 2 3",), ("1  2 3",), ("1\t2\t3",)], "line string")
     tagged = logs.parse_play_lines(df)
     assert [tuple(r) for r in logs.valid(tagged).collect()] == [(1, 2, 3.0)]
@@ -179,6 +182,7 @@ def test_md5_bucket_is_stable_across_partitioning(spark):
 
 
 def test_date_forms(spark):
+    # Date texts in accepted and rejected forms, made up for the test.
     df = spark.createDataFrame(
         [("March 3, 2010",), ("March 03, 2010",), ("march 3, 2010",), ("February 30, 2010",), ("",), (None,)], "d string"
     )
