@@ -132,7 +132,8 @@ def review_ratings(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     hid = trim_spaces("HotelID")
     overall = trim_spaces("Overall")
     error = F.when(~is_int64(hid), F.lit("HotelID")).when(~is_decimal(overall), F.lit("Overall"))
-    tagged = rows.join(dictionary, "Author").withColumn("error", error)
+    # Generic author names are hot keys: broadcast the dictionary when a count proves it small.
+    tagged = rows.join(broadcast_if_small(dictionary, LOOKUP_BROADCAST_ROWS), "Author").withColumn("error", error)
     return tagged.select(
         F.col("userId").cast("bigint"),
         F.when(F.col("error").isNull(), hid.cast("bigint")).alias("hotelId"),
