@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from recsmith.operators.ids import assign_dense_ids
 
 INT32_MAX = 2**31 - 1
+# Ratings one task may accumulate for a single entity per half-step before the
+# fit switches to per-entity sums that aggregate before the shuffle.
+HOT_KEY_ROWS = 5_000_000
 
 
 def fixed_user_factor(u: Column | str) -> tuple[Column, Column]:
@@ -132,6 +135,15 @@ class FactorModel:
     item_map: DataFrame | None = None
 
 
+def hottest_key_rows(ratings: DataFrame, keys: list[str]) -> int:
+    """The largest number of rows that share one value of any of ``keys`` (partially aggregated counts)."""
+    top = 0
+    for k in keys:
+        r = ratings.groupBy(k).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
+        top = max(top, r["m"] or 0)
+    return top
+
+
 def needs_renumbering(df: DataFrame, col: str) -> bool:
     """True when ``col`` holds ids outside MLlib's non-negative 32-bit range."""
     r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
@@ -158,12 +170,24 @@ def fit_als(
     implicit: bool = False,
     alpha: float = 1.0,
     num_blocks: int | None = None,
+    method: str = "auto",
 ) -> FactorModel:
-    """Fit MLlib ALS on ``(user, item, rating)`` with any 64-bit ids.
-
-    Ids outside MLlib's 32-bit range are renumbered densely first and mapped
-    back in the factor tables.
+    """Fit ALS on ``(user, item, rating)`` with any 64-bit ids.
+
+    ``method='auto'`` measures the largest number of ratings held by one user
+    and by one item. MLlib's blocked ALS accumulates each entity's normal
+    equation in one task, so when a single key holds more than
+    ``HOT_KEY_ROWS`` ratings the fit switches to the pre-aggregated solver
+    (``recsmith.operators.als``), whose per-entity sums are partial
+    aggregations. Otherwise MLlib runs; ids outside its 32-bit range are
+    renumbered densely first and mapped back in the factor tables.
     """
+    if method == "auto":
+        method = "pre_aggregated" if hottest_key_rows(ratings, [user, item]) > HOT_KEY_ROWS else "mllib"
+    if method == "pre_aggregated":
+        from recsmith.operators.als import fit_als_pre_aggregated
+
+        return fit_als_pre_aggregated(ratings, user, item, rating, rank, max_iter, reg, seed, implicit, alpha)
     data = ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("float").alias("r"))
     user_map = item_map = None
     outside = _out_of_int_range(data, ["u", "i"])

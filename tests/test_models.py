@@ -148,3 +148,35 @@ def test_segments_cover_every_listener_once(spark, sf):
     n_users = valid_plays(spark, sf).select("user").distinct().count()
     assert len(rows) == 4 and sum(r["n_rows"] for r in rows) == n_users
     assert [r["center"] for r in rows] == sorted(r["center"] for r in rows)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_pre_aggregated_als_solves_its_normal_equations(spark, sf, implicit):
+    from recsmith.operators.als import fit_als_pre_aggregated
+
+    if implicit:
+        rows = valid_plays(spark, sf).select("user", "artist", F.col("count").cast("double").alias("r"))
+    else:
+        rows = strict_ratings(spark, sf).select("user", F.col("movie").alias("artist"), F.col("rating").cast("double").alias("r"))
+    model = fit_als_pre_aggregated(rows, "user", "artist", "r", rank=4, max_iter=3, reg=0.5, seed=7,
+                                   implicit=implicit, alpha=2.0)
+    items = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.items.collect()}
+    users = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.users.collect()}
+    yty = sum(np.outer(v, v) for v in items.values())
+    by_user = {}
+    for r in rows.collect():
+        by_user.setdefault(r["user"], []).append((items[r["artist"]], r["r"]))
+    for u, obs in list(by_user.items())[:15]:
+        a, b, n = np.zeros((4, 4)), np.zeros(4), 0
+        for v, r in obs:
+            if implicit:
+                a += 2.0 * abs(r) * np.outer(v, v)
+                if r > 0:
+                    b += (1 + 2.0 * r) * v
+                    n += 1
+            else:
+                a += np.outer(v, v)
+                b += r * v
+                n += 1
+        a = (yty if implicit else 0) + a + 0.5 * n * np.eye(4)
+        assert np.allclose(users[u], np.linalg.solve(a, b), rtol=1e-4, atol=1e-4)

@@ -251,3 +251,11 @@ def test_charset_lines_round_trip(spark, tmp_path):
     path.write_bytes("1\tCafé\n2\tNaïve\n".encode("iso-8859-1"))
     got = [r["value"] for r in scan_text_charset(spark, str(path)).collect()]
     assert got == ["1\tCafé", "2\tNaïve"]
+
+
+def test_hottest_key_rows(spark):
+    df = spark.createDataFrame([(1, i) for i in range(7)] + [(2, 0), (3, 0)], "u long, i long")
+    from recsmith.operators.factors import hottest_key_rows
+
+    assert hottest_key_rows(df, ["u"]) == 7 and hottest_key_rows(df, ["u", "i"]) == 7
+    assert hottest_key_rows(df, ["i"]) == 3
