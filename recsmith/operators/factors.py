@@ -23,6 +23,8 @@ INT32_MAX = 2**31 - 1
 # Ratings one task may accumulate for a single entity per half-step before the
 # fit switches to per-entity sums that aggregate before the shuffle.
 HOT_KEY_ROWS = 5_000_000
+# Largest factor table (rows) that scoring broadcasts instead of shuffling.
+FACTOR_BROADCAST_ROWS = 1_000_000
 
 
 def fixed_user_factor(u: Column | str) -> tuple[Column, Column]:
@@ -233,6 +235,11 @@ def predict_pairs(
     how = "inner" if cold_start == "drop" else "left"
     u = model.users.select(F.col("id").alias(user), F.col("features").alias("_uf"))
     i = model.items.select(F.col("id").alias(item), F.col("features").alias("_if"))
+    # A factor table counted under the bound is broadcast, which keeps a hot id's pairs spread out.
+    if u.count() <= FACTOR_BROADCAST_ROWS:
+        u = F.broadcast(u)
+    if i.count() <= FACTOR_BROADCAST_ROWS:
+        i = F.broadcast(i)
     joined = pairs.join(u, user, how).join(i, item, how)
     dot = F.aggregate(
         F.zip_with("_uf", "_if", lambda x, y: x * y), F.lit(0.0).cast("float"), lambda acc, v: acc + v

@@ -235,11 +235,17 @@ def als_iteration_trace(spark: SparkSession, sf_dir: str, rounds: int = 5) -> Da
     cells = materialize(current_cells(spark, sf_dir))
     u0, u1 = fixed_user_factor("user")
     users = materialize(cells.select("user").distinct().select("user", u0.alias("f0"), u1.alias("f1")))
+    # Factor tables have one row per entity; when counted small they are broadcast, so a
+    # popular movie or a heavy user never concentrates the join in one task.
+    small_users = users.count() <= BROADCAST_ROWS
+    small_movies = cells.select("movie").distinct().count() <= BROADCAST_ROWS
     results = []
     for r in range(1, rounds + 1):
-        by_movie = cells.join(users.select("user", F.col("f0").alias("v0"), F.col("f1").alias("v1")), "user")
+        user_f = users.select("user", F.col("f0").alias("v0"), F.col("f1").alias("v1"))
+        by_movie = cells.join(F.broadcast(user_f) if small_users else user_f, "user")
         movies = solve_rank2(by_movie, "movie", "v0", "v1", "r", REG)
-        by_user = cells.join(movies.select("movie", F.col("f0").alias("v0"), F.col("f1").alias("v1")), "movie")
+        movie_f = movies.select("movie", F.col("f0").alias("v0"), F.col("f1").alias("v1"))
+        by_user = cells.join(F.broadcast(movie_f) if small_movies else movie_f, "movie")
         solved = materialize(_rank2_with_residual(by_user, "user", "v0", "v1", "r", REG))
         users = solved.select("user", "f0", "f1")
         results.append(
