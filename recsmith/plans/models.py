@@ -39,15 +39,27 @@ def _fit(rows: DataFrame, user: str, item: str, rating: str, preset: dict, impli
 
 
 def holdout_report(train: DataFrame, test: DataFrame, model: FactorModel, user: str, item: str, label: str) -> DataFrame:
-    """n_train, n_test, n_scored and RMSE over test rows whose ids both occur in training."""
-    scored = predict_pairs(model, test, user, item, cold_start="drop")
-    metrics = regression_metrics(scored, label, "prediction").select(
-        F.col("n").alias("n_scored"), F.col("rmse")
+    """n_train, n_test, n_scored and RMSE over test rows whose ids both occur in training.
+
+    Train rows and scored test rows are stacked and summarised in one
+    aggregation (no join of one-row results).
+    """
+    scored = predict_pairs(model, test, user, item, cold_start="nan")
+    stacked = train.select(F.lit(True).alias("_train"), F.lit(None).cast("double").alias("_err")).unionByName(
+        scored.select(
+            F.lit(False).alias("_train"),
+            F.when(~F.isnan("prediction"), F.col(label).cast("double") - F.col("prediction").cast("double")).alias("_err"),
+        )
     )
-    counts = train.agg(F.count(F.lit(1)).alias("n_train")).crossJoin(test.agg(F.count(F.lit(1)).alias("n_test")))
-    return counts.crossJoin(metrics).select(
+    a = stacked.agg(
+        F.count(F.when(F.col("_train"), 1)).alias("n_train"),
+        F.count(F.when(~F.col("_train"), 1)).alias("n_test"),
+        F.count("_err").alias("n_scored"),
+        F.avg(F.col("_err") * F.col("_err")).alias("_mse"),
+    )
+    return a.select(
         F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"), F.col("n_scored").cast("bigint"),
-        F.when(F.col("n_scored") > 0, F.col("rmse")).alias("rmse"),
+        F.when(F.col("n_scored") > 0, F.sqrt("_mse")).alias("rmse"),
     )
 
 
@@ -218,20 +230,15 @@ def play_counts_holdout(spark: SparkSession, sf_dir: str, fraction: float = 0.00
     workflow did; it is not a quality measure.
     """
     sample, train, test = _play_sample_split(spark, sf_dir, fraction)
-    report_cols = [F.count(F.lit(1)).alias("n_sampled")]
-    n_sampled = sample.agg(*report_cols)
+    n_sampled = F.lit(sample.count()).cast("bigint").alias("n_sampled")
     if train.limit(1).count() == 0:
-        empty = test.agg(F.count(F.lit(1)).alias("n_test"))
-        return n_sampled.crossJoin(empty).select(
-            F.col("n_sampled").cast("bigint"), F.lit(0).cast("bigint").alias("n_train"),
-            F.col("n_test").cast("bigint"), F.lit(0).cast("bigint").alias("n_scored"),
-            F.lit(None).cast("double").alias("rmse"),
+        return test.agg(
+            n_sampled, F.lit(0).cast("bigint").alias("n_train"), F.count(F.lit(1)).cast("bigint").alias("n_test"),
+            F.lit(0).cast("bigint").alias("n_scored"), F.lit(None).cast("double").alias("rmse"),
         )
     model = _fit(train, "user", "artist", "count", MUSIC_PRESET, implicit=True)
     report = holdout_report(train, test, model, "user", "artist", "count")
-    return n_sampled.crossJoin(report).select(
-        F.col("n_sampled").cast("bigint"), "n_train", "n_test", "n_scored", "rmse"
-    )
+    return report.select(n_sampled, "n_train", "n_test", "n_scored", "rmse")
 
 
 def artist_top3_publish(
