@@ -182,8 +182,12 @@ def fit_als(
     ``HOT_KEY_ROWS`` ratings the fit switches to the pre-aggregated solver
     (``recsmith.operators.als``), whose per-entity sums are partial
     aggregations. Otherwise MLlib runs; ids outside its 32-bit range are
-    renumbered densely first and mapped back in the factor tables.
+    renumbered densely first and mapped back in the factor tables. Rows with
+    a null id or a null or NaN rating are skipped.
     """
+    # A row without both ids and a finite rating carries no preference; it is skipped.
+    r_col = F.col(rating).cast("double")
+    ratings = ratings.where(F.col(user).isNotNull() & F.col(item).isNotNull() & r_col.isNotNull() & ~F.isnan(r_col))
     if method == "auto":
         method = "pre_aggregated" if hottest_key_rows(ratings, [user, item]) > HOT_KEY_ROWS else "mllib"
     if method == "pre_aggregated":
