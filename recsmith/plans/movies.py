@@ -11,6 +11,7 @@ from recsmith.functions.keys import md5_bucket
 from recsmith.operators.curves import adjacent_pairs, trapezoid_area
 from recsmith.operators.factors import fixed_item_factor, fixed_user_factor, solve_rank2
 from recsmith.operators.ids import number_in_order
+from recsmith.operators.relational import broadcast_if_small
 from recsmith.operators.metrics import regression_metrics
 from recsmith.operators.topk import top_k_by_dot, top_k_per_group
 from recsmith.plans.common import SPLIT_SEED, TRAIN_BUCKETS, loose_ratings, rating_tagged, strict_ratings, write_tagged
@@ -333,6 +334,9 @@ def cold_start_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     known_users = train.select("user").distinct().withColumn("_ku", F.lit(True))
     known_movies = train.select("movie").distinct().withColumn("_km", F.lit(True))
     pairs = rows.where(F.col("split") == "test").select("user", "movie").distinct()
+    # One row per known id: broadcast when counted small, so a heavy user or popular movie stays spread out.
+    known_users = broadcast_if_small(known_users, BROADCAST_ROWS)
+    known_movies = broadcast_if_small(known_movies, BROADCAST_ROWS)
     flagged = pairs.join(known_users, "user", "left").join(known_movies, "movie", "left")
     both = F.coalesce(F.col("_ku"), F.lit(False)) & F.coalesce(F.col("_km"), F.lit(False))
     scored = with_fixed_factors(flagged).withColumn(
