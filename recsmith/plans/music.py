@@ -83,20 +83,34 @@ def user_listening_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def approx_play_summary(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact line count and HyperLogLog++ estimates of distinct users and artists."""
+# HLL sketch size (log2 of buckets): relative standard error about 1.04 / 2**7 = 0.8% for large
+# sets; small sets stay in the sketch's exact list mode and take little memory per group.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: str) -> F.Column:
+    """Mergeable HLL estimate of the distinct values of ``col`` (partially aggregated)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("double")
+
+
+def approx_play_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact line count and HLL sketch estimates of distinct users and artists."""
     return valid_plays(spark, sf_dir).agg(
         F.count(F.lit(1)).cast("double").alias("n_lines"),
-        F.approx_count_distinct("user", rsd).cast("double").alias("n_users"),
-        F.approx_count_distinct("artist", rsd).cast("double").alias("n_artists"),
+        approx_distinct("user").alias("n_users"),
+        approx_distinct("artist").alias("n_artists"),
     )
 
 
-def approx_artist_listeners(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per artist: exact plays and an estimate of distinct listeners (mergeable sketches, hot-artist safe)."""
+def approx_artist_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per artist: exact plays and an HLL estimate of distinct listeners.
+
+    The sketches merge across map tasks, so the artist holding a tenth of all
+    plays ships one sketch per task rather than its listener ids.
+    """
     return valid_plays(spark, sf_dir).groupBy("artist").agg(
         F.sum(F.col("count").cast("double")).alias("plays"),
-        F.greatest(F.approx_count_distinct("user", rsd).cast("double"), F.lit(1.0)).alias("listeners"),
+        F.greatest(approx_distinct("user"), F.lit(1.0)).alias("listeners"),
     )
 
 

@@ -101,7 +101,9 @@ def test_tuning_picks_one_best(spark, data_root):
     assert best["mpr"] == min(r["mpr"] for r in rows if r["mpr"] is not None)
 
 
-def test_approx_listeners_within_five_percent(spark, sf):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_approx_listeners_within_five_percent(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
     approx = {r["artist"]: r["listeners"] for r in music.approx_artist_listeners(spark, sf).collect()}
     exact = {
         r["artist"]: r["n"]
@@ -111,7 +113,9 @@ def test_approx_listeners_within_five_percent(spark, sf):
     assert all(abs(approx[a] - exact[a]) <= 0.05 * exact[a] and approx[a] >= 1 for a in exact)
 
 
-def test_approx_summary_within_five_percent(spark, sf):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_approx_summary_within_five_percent(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
     r = music.approx_play_summary(spark, sf).first()
     plays = valid_plays(spark, sf)
     assert r["n_lines"] == plays.count()
@@ -119,7 +123,9 @@ def test_approx_summary_within_five_percent(spark, sf):
     assert abs(r["n_artists"] - plays.select("artist").distinct().count()) <= 0.05 * r["n_artists"]
 
 
-def test_approx_quantiles_rank_error(spark, sf):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_approx_quantiles_rank_error(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
     got = {r["movie"]: r for r in movies.approx_movie_rating_quantiles(spark, sf).collect()}
     values = {}
     for r in strict_ratings(spark, sf).collect():
