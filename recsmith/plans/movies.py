@@ -395,11 +395,24 @@ def movie_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def movie_rating_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per movie and UTC calendar year of the rating time: current ratings and their mean.
+
+    Current ratings are the latest version per (user, movie), counted in the
+    year of that version; repeats and superseded versions do not count.
+    """
+    cells = latest_per_pair(strict_ratings(spark, sf_dir))
+    year = F.year(F.date_from_unix_date(F.floor(F.col("ts") / 86400).try_cast("int"))).cast("int")
+    return cells.groupBy("movie", year.alias("year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
+    )
+
+
 __all__ = [
     "rating_lines_strict", "rating_lines_loose", "latest_ratings_upsert", "rating_split_assign",
     "centred_binary_ratings", "movie_rating_summary", "user_relevant_items", "rating_year_distribution",
     "approx_movie_rating_quantiles", "fixed_factor_predictions", "regression_metrics_fixed",
     "item_factor_solve", "user_fold_in", "reconstruction_rmse", "als_iteration_trace",
     "fixed_factor_top_items", "fixed_factor_top_users", "cold_start_policies", "rating_curve_pairs",
-    "rating_curve_area", "movie_popularity",
+    "rating_curve_area", "movie_popularity", "movie_rating_trend",
 ]

@@ -14,7 +14,7 @@ EXACT = [
     "centred_binary_ratings", "movie_rating_summary", "user_relevant_items", "rating_year_distribution",
     "fixed_factor_predictions", "regression_metrics_fixed", "item_factor_solve", "user_fold_in",
     "reconstruction_rmse", "fixed_factor_top_items", "fixed_factor_top_users", "cold_start_policies",
-    "rating_curve_pairs", "rating_curve_area", "movie_popularity",
+    "rating_curve_pairs", "rating_curve_area", "movie_popularity", "movie_rating_trend",
 ]
 
 
