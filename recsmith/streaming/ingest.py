@@ -113,6 +113,45 @@ def _latest_version(spark: SparkSession, folder: str, before: int, schema: str)
     return spark.read.schema(schema).parquet(f"{folder}/v={max(older)}")
 
 
+# Micro-batches between snapshots of the running totals.
+SNAPSHOT_EVERY = 10
+
+
+def _delta_batches(spark: SparkSession, folder: str, after: int, upto: int, schema: str) -> DataFrame:
+    """Per-batch delta tables with after < batch_id <= upto, found from the file listing."""
+    try:
+        files = spark.read.schema(schema).parquet(folder).inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            files = []
+        else:
+            raise
+    ids = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith("batch_id=") and part[9:].isdigit():
+                ids.add(int(part[9:]))
+    paths = [f"{folder}/batch_id={i}" for i in sorted(ids) if after < i <= upto]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _current_totals(spark: SparkSession, base: str, upto: int, schema: str) -> DataFrame:
+    """Latest snapshot at or before ``upto`` plus the deltas after it, summed per key."""
+    snapshot = _latest_version(spark, f"{base}/snapshots", upto + 1, schema)
+    snap_files = snapshot.inputFiles()
+    taken = -1
+    for f in snap_files:
+        for part in f.split("/"):
+            if part.startswith("v=") and part[2:].isdigit():
+                taken = int(part[2:])
+    deltas = _delta_batches(spark, f"{base}/deltas", taken, upto, schema)
+    return snapshot.unionByName(deltas).groupBy("user", "artist").agg(
+        F.sum("plays").alias("plays"), F.sum("lines").cast("bigint").alias("lines")
+    )
+
+
 def play_stream_totals(
     spark: SparkSession,
     sf_dir: str,
@@ -123,13 +162,14 @@ def play_stream_totals(
     """Running plays and valid-line counts per (user, artist) from arriving play-log files.
 
     Each micro-batch is parsed once: malformed lines go to
-    ``quarantine/batch_id=N``, and the batch's per-pair sums are merged into
-    the totals table, written as version ``totals/v=N`` from the previous
-    version. Replaying batch N rebuilds the same version, so no line is
-    counted twice. Returns the newest totals.
+    ``quarantine/batch_id=N`` and the batch's per-pair sums to
+    ``deltas/batch_id=N``, so a batch writes only what it changed. Every
+    ``SNAPSHOT_EVERY`` batches the deltas since the last snapshot are folded
+    into ``snapshots/v=N``; the current totals are the latest snapshot plus
+    the later deltas. Replaying batch N rewrites exactly its own folders, so
+    no line is counted twice. Returns the current totals.
     """
     base = output_path(spark, "play_stream_totals", out_dir)
-    totals = f"{base}/totals"
     schema = "user bigint, artist bigint, plays double, lines bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -138,16 +178,16 @@ def play_stream_totals(
         sums = logs.valid(tagged).groupBy("user", "artist").agg(
             F.sum(F.col("count").cast("double")).alias("plays"), F.count(F.lit(1)).cast("bigint").alias("lines")
         )
-        previous = _latest_version(spark, totals, batch_id, schema)
-        merged = previous.unionByName(sums).groupBy("user", "artist").agg(
-            F.sum("plays").alias("plays"), F.sum("lines").cast("bigint").alias("lines")
-        )
-        merged.write.mode("overwrite").parquet(f"{totals}/v={batch_id}")
+        sums.write.mode("overwrite").parquet(f"{base}/deltas/batch_id={batch_id}")
         tagged.unpersist()
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            _current_totals(spark, base, batch_id, schema).write.mode("overwrite").parquet(
+                f"{base}/snapshots/v={batch_id}"
+            )
 
     source = _stream(spark, sf_dir, LINE_SCHEMA, pattern, max_files)
     _run(source, handle, f"{base}/checkpoint", "play_stream_totals")
-    return _latest_version(spark, totals, 1 << 62, schema)
+    return _current_totals(spark, base, 1 << 62, schema)
 
 
 def review_stream_hotel_counts(

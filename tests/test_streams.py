@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from recsmith.plans import hotels
@@ -50,17 +51,19 @@ def test_rating_ingest_resumes_without_loss_or_duplicates(spark, sf001):
     assert ingest.rating_stream_quarantine(spark, out).count() == bad
 
 
-def test_play_totals_resume_without_double_counting(spark, sf001):
+@pytest.mark.parametrize("snapshot_every", [10, 2])
+def test_play_totals_resume_without_double_counting(spark, sf001, monkeypatch, snapshot_every):
+    monkeypatch.setattr(ingest, "SNAPSHOT_EVERY", snapshot_every)
     work = tempfile.mkdtemp(prefix="stream-")
     incoming, staging, out = (os.path.join(work, d) for d in ("in", "staging", "out"))
     os.makedirs(incoming)
     os.makedirs(staging)
-    parts = _split_table(os.path.join(sf001, "play_lines.parquet"), staging, 4)
-    _stage(incoming, parts[:1])
+    parts = _split_table(os.path.join(sf001, "play_lines.parquet"), staging, 5)
+    _stage(incoming, parts[:2])
     ingest.play_stream_totals(spark, incoming, out_dir=out, pattern="*.parquet", max_files=1)
-    _stage(incoming, parts[1:])
+    _stage(incoming, parts[2:])
     got = {(r["user"], r["artist"]): (r["plays"], r["lines"]) for r in
-           ingest.play_stream_totals(spark, incoming, out_dir=out, pattern="*.parquet", max_files=2).collect()}
+           ingest.play_stream_totals(spark, incoming, out_dir=out, pattern="*.parquet", max_files=1).collect()}
     want = {
         (r["user"], r["artist"]): (r["plays"], r["lines"])
         for r in valid_plays(spark, sf001).groupBy("user", "artist").agg(
