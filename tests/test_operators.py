@@ -259,3 +259,31 @@ def test_hottest_key_rows(spark):
 
     assert hottest_key_rows(df, ["u"]) == 7 and hottest_key_rows(df, ["u", "i"]) == 7
     assert hottest_key_rows(df, ["i"]) == 3
+
+
+def test_empty_inputs_give_null_metrics_and_zero_counts(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from recsmith.operators.metrics import percentile_rank_summary
+    from recsmith.plans import movies, music
+
+    # Logs made up for the test in which every line is malformed.
+    pq.write_table(pa.table({"line": ["header", "", "1::2"]}), str(tmp_path / "rating_lines.parquet"))
+    pq.write_table(pa.table({"line": ["user artist count", "1 2"]}), str(tmp_path / "play_lines.parquet"))
+    folder = str(tmp_path)
+    stats = music.play_global_stats(spark, folder).first()
+    assert (stats["total"], stats["n"], stats["mean"]) == (None, 0, None)
+    summary = movies.movie_rating_summary(spark, folder).first()
+    assert tuple(summary) == (0, 0, 0)
+    reg = movies.regression_metrics_fixed(spark, folder).first()
+    assert reg["n"] == 0 and reg["rmse"] is None and reg["r2"] is None
+    empty = spark.createDataFrame([], "q long, i long, p double")
+    mpr = percentile_rank_summary(empty, "q", "i", "p", 5).first()
+    assert (mpr["mpr"], mpr["mpr_weighted"], mpr["n_rows"]) == (None, None, 0)
+    per_k, map_row = ranking_metrics(
+        spark.createDataFrame([], "user long, pos int, item long"),
+        spark.createDataFrame([], "user long, item long"),
+        spark.createDataFrame([], "user long"),
+    )
+    assert map_row.first()["map"] is None and all(r["precision"] is None for r in per_k.collect())
