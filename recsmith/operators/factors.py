@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recsmith.operators.ids import assign_dense_ids
+from recsmith.session import materialize
 
 INT32_MAX = 2**31 - 1
 # Ratings one task may accumulate for a single entity per half-step before the
@@ -186,8 +187,13 @@ def fit_als(
     a null id or a null or NaN rating are skipped.
     """
     # A row without both ids and a finite rating carries no preference; it is skipped.
+    # The cleaned triples are computed once, so the checks below and the fit never re-read the source.
     r_col = F.col(rating).cast("double")
-    ratings = ratings.where(F.col(user).isNotNull() & F.col(item).isNotNull() & r_col.isNotNull() & ~F.isnan(r_col))
+    ratings = materialize(
+        ratings.where(F.col(user).isNotNull() & F.col(item).isNotNull() & r_col.isNotNull() & ~F.isnan(r_col)).select(
+            user, item, rating
+        )
+    )
     if method == "auto":
         method = "pre_aggregated" if hottest_key_rows(ratings, [user, item]) > HOT_KEY_ROWS else "mllib"
     if method == "pre_aggregated":
