@@ -186,3 +186,90 @@ def test_pre_aggregated_als_solves_its_normal_equations(spark, sf, implicit):
                 n += 1
         a = (yty if implicit else 0) + a + 0.5 * n * np.eye(4)
         assert np.allclose(users[u], np.linalg.solve(a, b), rtol=1e-4, atol=1e-4)
+
+
+def _check_lists(rows, key, item, n, n_candidates):
+    for r in rows:
+        recs = r["recommendations"]
+        assert len(recs) == min(n, n_candidates), r[key]
+        assert len({e[item] for e in recs}) == len(recs)
+        assert all(a["rating"] >= b["rating"] for a, b in zip(recs, recs[1:]))
+
+
+def test_published_lists_obey_their_laws(spark, sf):
+    from recsmith.plans import reference_sql
+
+    con = duck(sf)
+    hotel_rows = con.execute(
+        f"""SELECT DISTINCT userId, hotelId FROM ({reference_sql('hotel_docs_to_ratings')})
+            WHERE CAST(('0x' || substr(md5(concat('42:', userId, ':', hotelId)), 1, 8)) AS BIGINT) % 10000 < 8000"""
+    ).fetchall()
+    hotels = models.hotel_top5_publish(spark, sf).collect()
+    assert {r["userID"] for r in hotels} == {u for u, _ in hotel_rows}
+    _check_lists(hotels, "userID", "itemID", 5, len({h for _, h in hotel_rows}))
+    users = models.movie_top10_users(spark, sf).collect()
+    train = con.execute(movies_split_sql()).fetchall()
+    assert {r["movie"] for r in users} == {m for _, m in train}
+    _check_lists(users, "movie", "user", 10, len({u for u, _ in train}))
+    artists = models.artist_top3_publish(spark, sf, fraction=0.05).collect()
+    assert artists
+    for r in artists:
+        recs = r["recommendations"]
+        assert 1 <= len(recs) <= 3 and len({e["singerid"] for e in recs}) == len(recs)
+        assert all(a["rating"] >= b["rating"] for a, b in zip(recs, recs[1:]))
+
+
+def test_play_factors_finite_and_complete(spark, sf):
+    rows = models.play_factor_model(spark, sf).collect()
+    plays = valid_plays(spark, sf)
+    assert {r["id"] for r in rows if r["side"] == "user"} == {r[0] for r in plays.select("user").distinct().collect()}
+    assert {r["id"] for r in rows if r["side"] == "artist"} == {r[0] for r in plays.select("artist").distinct().collect()}
+    assert all(len(r["features"]) == 10 and all(np.isfinite(r["features"])) for r in rows)
+
+
+def test_cluster_reports_cover_points_and_assign_nearest(spark, sf):
+    from recsmith.plans import points
+    from recsmith.plans.common import point_tagged
+    from recsmith.sources.logs import valid
+
+    report = points.point_clusters(spark, sf).collect()
+    pts = [np.array(r["features"]) for r in valid(point_tagged(spark, sf)).collect()]
+    centres = [np.array(r["center"]) for r in sorted(report, key=lambda r: r["cluster"])]
+    nearest = [int(np.argmin([np.sum((p - c) ** 2) for c in centres])) for p in pts]
+    assert [r["n_rows"] for r in sorted(report, key=lambda r: r["cluster"])] == [nearest.count(j) for j in range(len(centres))]
+    cost = sum(min(np.sum((p - c) ** 2) for c in centres) for p in pts)
+    assert sum(r["cost"] for r in report) == pytest.approx(cost, rel=1e-9)
+    segs = points.review_segments(spark, sf).collect()
+    assert len(segs) == 5 and sum(r["n_rows"] for r in segs) == hotels_feature_rows(spark, sf)
+
+
+def hotels_feature_rows(spark, sf):
+    from recsmith.plans import hotels
+
+    return hotels.review_feature_table(spark, sf).count()
+
+
+def test_ranking_report_ranges(spark, sf):
+    rows = {(r["metric"], r["k"]): r["value"] for r in models.movie_ranking_report(spark, sf).collect()}
+    assert set(rows) == {("precision", 1), ("precision", 3), ("precision", 5), ("ndcg", 1), ("ndcg", 3), ("ndcg", 5),
+                         ("map", 0), ("rmse", 0), ("r2", 0)}
+    assert all(0 <= rows[k] <= 1 for k in rows if k[0] in ("precision", "ndcg", "map"))
+    assert rows[("rmse", 0)] >= 0 and rows[("r2", 0)] <= 1
+
+
+def test_hotel_and_play_holdout_counts_exact(spark, sf):
+    from recsmith.plans import reference_sql
+
+    con = duck(sf)
+    h = models.hotel_ratings_holdout(spark, sf).first()
+    split = con.execute(
+        f"""SELECT count(*) FILTER (WHERE b < 8000), count(*) FILTER (WHERE b >= 8000) FROM (
+              SELECT CAST(('0x' || substr(md5(concat('42:', userId, ':', hotelId)), 1, 8)) AS BIGINT) % 10000 AS b
+              FROM ({reference_sql('hotel_docs_to_ratings')}))"""
+    ).fetchall()[0]
+    assert (h["n_train"], h["n_test"]) == split and h["n_scored"] <= h["n_test"]
+    p = models.play_counts_holdout(spark, sf, fraction=0.05).first()
+    sample = con.execute(
+        f"""SELECT count(*) FROM ({reference_sql('play_downsample').replace('bucket < 1', 'bucket < 500')})"""
+    ).fetchall()[0][0]
+    assert p["n_sampled"] == sample and p["n_train"] + p["n_test"] == sample
