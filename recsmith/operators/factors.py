@@ -24,6 +24,8 @@ INT32_MAX = 2**31 - 1
 # Ratings one task may accumulate for a single entity per half-step before the
 # fit switches to per-entity sums that aggregate before the shuffle.
 HOT_KEY_ROWS = 5_000_000
+# Ratings per ALS block when the caller does not fix the block count.
+RATINGS_PER_BLOCK = 1_000_000
 # Largest factor table (rows) that scoring broadcasts instead of shuffling.
 FACTOR_BROADCAST_ROWS = 1_000_000
 
@@ -222,8 +224,12 @@ def fit_als(
         coldStartStrategy="nan",
         nonnegative=False,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    if not num_blocks:
+        # MLlib's usual 10 blocks per side, more for large inputs (about a million ratings
+        # per block), but never more than one per shuffle partition.
+        parallel = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        num_blocks = max(10, min(parallel, -(-ratings.count() // RATINGS_PER_BLOCK)))
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     model = als.fit(data.select(F.col("u").cast("int"), F.col("i").cast("int"), "r"))
     users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
     items = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")
