@@ -134,7 +134,8 @@ def _delta_batches(spark: SparkSession, folder: str, after: int, upto: int, sche
     paths = [f"{folder}/batch_id={i}" for i in sorted(ids) if after < i <= upto]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    # basePath keeps batch_id as a column when single batch folders are read.
+    return spark.read.option("basePath", folder).schema(schema).parquet(*paths)
 
 
 def _current_totals(spark: SparkSession, base: str, upto: int, schema: str) -> DataFrame:
@@ -146,7 +147,7 @@ def _current_totals(spark: SparkSession, base: str, upto: int, schema: str) -> D
         for part in f.split("/"):
             if part.startswith("v=") and part[2:].isdigit():
                 taken = int(part[2:])
-    deltas = _delta_batches(spark, f"{base}/deltas", taken, upto, schema)
+    deltas = _delta_batches(spark, f"{base}/deltas", taken, upto, schema).select("user", "artist", "plays", "lines")
     return snapshot.unionByName(deltas).groupBy("user", "artist").agg(
         F.sum("plays").alias("plays"), F.sum("lines").cast("bigint").alias("lines")
     )
@@ -202,11 +203,11 @@ def review_stream_hotel_counts(
     A review id seen before is dropped however late its copy arrives (the ids
     are kept in the stream's state store; no watermark, so nothing is dropped
     for lateness). Month counts are a stateful streaming aggregation in
-    update mode; each batch's changed counts replace the old rows in a new
-    version ``counts/v=N`` of the table.
+    update mode; each batch writes only its changed counts to
+    ``changes/batch_id=N``, folded into ``snapshots/v=N`` every
+    ``SNAPSHOT_EVERY`` batches; the current count of a key is its newest row.
     """
     base = output_path(spark, "review_stream_hotel_counts", out_dir)
-    counts = f"{base}/counts"
     schema = "offering_id bigint, month date, n_reviews bigint"
     source = _stream(spark, sf_dir, HOTEL_REVIEWS_SCHEMA, pattern, max_files)
     once = source.select("id", "offering_id", "date").dropDuplicates(["id"])
@@ -216,14 +217,14 @@ def review_stream_hotel_counts(
     agg = dated.groupBy("offering_id", "month").agg(F.count(F.lit(1)).cast("bigint").alias("n_reviews"))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(spark, counts, batch_id, schema).alias("p")
-        keys = changed.select("offering_id", "month").alias("c")
-        # A null offering_id is its own group, so keys match null-safely.
-        same = F.col("p.offering_id").eqNullSafe(F.col("c.offering_id")) & (F.col("p.month") == F.col("c.month"))
-        kept = previous.join(keys, same, "left_anti")
-        kept.unionByName(changed.select("offering_id", "month", "n_reviews")).write.mode("overwrite").parquet(
-            f"{counts}/v={batch_id}"
+        # Update mode hands over the new count of every changed (hotel, month); only those rows are written.
+        changed.select("offering_id", "month", "n_reviews").write.mode("overwrite").parquet(
+            f"{base}/changes/batch_id={batch_id}"
         )
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            _current_counts(spark, base, batch_id, schema).write.mode("overwrite").parquet(
+                f"{base}/snapshots/v={batch_id}"
+            )
 
     writer = (
         agg.writeStream.queryName("review_stream_hotel_counts")
@@ -233,4 +234,20 @@ def review_stream_hotel_counts(
         .trigger(availableNow=True)
     )
     writer.start().awaitTermination()
-    return _latest_version(spark, counts, 1 << 62, schema)
+    return _current_counts(spark, base, 1 << 62, schema)
+
+
+def _current_counts(spark: SparkSession, base: str, upto: int, schema: str) -> DataFrame:
+    """Latest count per (hotel, month): the newest change after the last snapshot, else the snapshot row."""
+    snapshot = _latest_version(spark, f"{base}/snapshots", upto + 1, schema)
+    taken = -1
+    for f in snapshot.inputFiles():
+        for part in f.split("/"):
+            if part.startswith("v=") and part[2:].isdigit():
+                taken = int(part[2:])
+    changes = _delta_batches(spark, f"{base}/changes", taken, upto, schema + ", batch_id int")
+    rows = snapshot.withColumn("_order", F.lit(-1)).unionByName(
+        changes.select("offering_id", "month", "n_reviews", F.col("batch_id").alias("_order"))
+    )
+    # A null offering_id is its own group; grouping keeps it as one key.
+    return rows.groupBy("offering_id", "month").agg(F.max_by("n_reviews", "_order").alias("n_reviews"))

@@ -73,7 +73,9 @@ def test_play_totals_resume_without_double_counting(spark, sf001, monkeypatch, s
     assert got == want
 
 
-def test_review_counts_ignore_late_copies(spark, sf001):
+@pytest.mark.parametrize("snapshot_every", [10, 2])
+def test_review_counts_ignore_late_copies(spark, sf001, monkeypatch, snapshot_every):
+    monkeypatch.setattr(ingest, "SNAPSHOT_EVERY", snapshot_every)
     work = tempfile.mkdtemp(prefix="stream-")
     incoming, staging, out = (os.path.join(work, d) for d in ("in", "staging", "out"))
     os.makedirs(incoming)
