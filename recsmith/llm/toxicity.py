@@ -133,10 +133,9 @@ def fit_toxicity(labelled: DataFrame, training_rows: int = TRAINING_ROWS, seed:
     Above ``training_rows`` rows a random part of about that size is used. Four fifths fit the trees, the rest
     the calibration. If one class is missing, every score is the share of toxic rows (0 without any rows).
     """
-    labelled = labelled.where("toxic is not null")
-    n = labelled.count()
-    sample = labelled.sample(min(1.0, training_rows / max(n, 1)), seed) if n > training_rows else labelled
+    sample = at_most(labelled.where("toxic is not null"), training_rows, seed)
     sides = sample.select("text", F.col("toxic").cast("double").alias("label"), (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("calibrates"))
+    sides = write_parquet(sides, output_path(labelled.sparkSession, "toxicity-sample"))
     totals = {r["calibrates"]: (r["n"], r["toxic"]) for r in sides.groupBy("calibrates").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).collect()}
     if any(not 0 < totals.get(side, (0, 0))[1] < totals[side][0] for side in (True, False)):
         return ToxicityModel(frozenset(), None, None, sum(t for _, t in totals.values()) / max(1, sum(n for n, _ in totals.values())))
@@ -155,10 +154,19 @@ def may_teach(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(3)) != 1
 
 
+def at_most(rows: DataFrame, most: int, seed: int = 42) -> DataFrame:
+    """All rows, or a random part of about ``most`` rows if there are more."""
+    n = rows.count()
+    return rows if n <= most else rows.sample(most / n, seed)
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the documents that have a label and aren't held out."""
-    known = labels.where(may_teach()).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"))
+    """Fit on the documents that have a label and aren't held out.
+
+    The labels are cut down to the training rows first, which bounds what is broadcast, so texts aren't shuffled.
+    """
+    known = at_most(labels.where(may_teach() & F.col("toxic").isNotNull()).select("doc_id", "toxic"), TRAINING_ROWS)
+    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"), 2 * TRAINING_ROWS)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
