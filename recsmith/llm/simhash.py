@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     grouped = distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", "first_id", F.coalesce("root", "print").alias("group"))
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     members = grouped.select("print", "group").join(firsts, "group")
-    return prints.join(members, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "group", "component_id")
+    return prints.join(members, "print").select("doc_id", _digits(F.col("print")).alias("fingerprint"), "group", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -72,11 +72,20 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     row of a group has an id, one of them stays. Columns stay as they are.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "fingerprint", "group").distinct()
-    keep = keep.groupBy("group").agg(F.min_by(F.struct("doc_id", "fingerprint"), "fingerprint").alias("_kept")).select("_kept")
-    tagged = docs.withColumn("_print", F.lpad(F.lower(F.hex(simhash(F.col("text"), shingle_words))), 16, "0"))
-    same = tagged["doc_id"].eqNullSafe(keep["_kept.doc_id"]) & (tagged["_print"] == keep["_kept.fingerprint"])
-    return tagged.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_print"]).select(*docs.columns)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("group", _key(F.col("doc_id")).alias("_id"), "fingerprint")
+    keep = first.groupBy("group").agg(F.min(F.struct("_id", "fingerprint")).alias("kept")).select("kept._id", F.col("kept.fingerprint").alias("_print"))
+    tagged = docs.withColumns({"_id": _key(F.col("doc_id")), "_print": _digits(simhash(F.col("text"), shingle_words))})
+    # Both steps need the same partitioning, so texts are shuffled once.
+    return tagged.join(keep, ["_id", "_print"], "left_semi").dropDuplicates(["_id", "_print"]).select(*docs.columns)
+
+
+def _key(doc_id: Column) -> Column:
+    """An id as text, so that a missing one can be joined on too."""
+    return F.coalesce(doc_id.cast("string"), F.lit("none"))
+
+
+def _digits(fingerprint: Column) -> Column:
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
