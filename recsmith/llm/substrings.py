@@ -44,8 +44,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = texts.mapInArrow(lambda batches: _minimiser_runs(batches, window), "minimiser long, id long, print long, start long, windows long")
     shared = runs.groupBy("minimiser").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.ceil(F.count("*") / BUCKET_ROWS).alias("salts"))
     wanted = runs.join(shared.where("low < high").select("minimiser", "salts"), "minimiser")
-    wanted = wanted.groupBy("id", "print").agg(F.collect_list(F.struct("minimiser", "salts", "start", "windows")).alias("runs"))
-    packed = texts.join(wanted, ["id", "print"]).mapInArrow(lambda batches: _pack(batches, window), PACKED)
+    wanted = wanted.groupBy("id", "print").agg(F.collect_list(F.struct("minimiser", "salts", "start", "windows")).alias("_runs"))
+    # The same columns as in the last join, so that Spark shuffles the texts once for both.
+    packed = keyed.join(wanted.withColumnsRenamed({"id": "_id", "print": "_print"}), ["_id", "_print"]).mapInArrow(lambda batches: _pack(batches, window), PACKED)
     first = _sort_buckets(packed, ["minimiser", "salt"], window)
     second = _sort_buckets(first.where("packed is not null").withColumns({"salt": F.lit(0).cast("long"), "salts": F.lit(1).cast("long")}), ["minimiser"], window)
     cuts = first.where("packed is null").union(second).groupBy("id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("_cuts"))
@@ -89,7 +90,7 @@ def _pack(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
     """Each run's words as one string, with the bucket that it travels to."""
     for batch in batches:
         out = []
-        for key, mark, text, runs in zip(batch["id"].to_pylist(), batch["print"].to_pylist(), batch["text"], batch["runs"]):
+        for key, mark, text, runs in zip(batch["_id"].to_pylist(), batch["_print"].to_pylist(), batch["text"].cast(pa.binary()), batch["_runs"]):
             words = text.as_py().split()
             salt = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True))
             for run in runs.as_py():
