@@ -13,9 +13,9 @@ MONTHS = [
 
 _MONTH_ALT = "|".join(MONTHS)
 # 'Month D, YYYY' with the month in title case and the day without a leading zero.
-DAY_DATE_PATTERN = r"^(" + _MONTH_ALT + r") ([1-9]|[12][0-9]|3[01]), ([0-9]{4})$"
+DAY_DATE_PATTERN = r"^(" + _MONTH_ALT + r") ([1-9]|[12][0-9]|3[01]), ([0-9]{4})\z"
 # 'Month YYYY'
-MONTH_DATE_PATTERN = r"^(" + _MONTH_ALT + r") ([0-9]{4})$"
+MONTH_DATE_PATTERN = r"^(" + _MONTH_ALT + r") ([0-9]{4})\z"
 
 
 def md5_bucket(seed: int | str, *keys: Column | str, buckets: int = 10_000) -> Column:

@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Base-10 integer: optional leading minus, digits, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Plain decimal: optional sign, digits with an optional fraction (no exponent).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Decimal with an optional exponent, such as 1.5e2.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -71,7 +71,7 @@ def strip_controls(c: Column | str) -> Column:
 
 def matches_whole(c: Column | str, pattern: str) -> Column:
     """Whole-string regular expression match."""
-    return _as_col(c).rlike("^(?:" + pattern + ")$")
+    return _as_col(c).rlike("^(?:" + pattern + r")\z")
 
 
 def concat_label(prefix: str, c: Column | str) -> Column:

@@ -21,11 +21,6 @@ from recsmith.operators.ids import assign_dense_ids
 from recsmith.session import materialize
 
 INT32_MAX = 2**31 - 1
-# Ratings one task may accumulate for a single entity per half-step before the
-# fit switches to per-entity sums that aggregate before the shuffle.
-HOT_KEY_ROWS = 5_000_000
-# Ratings per ALS block when the caller does not fix the block count.
-RATINGS_PER_BLOCK = 1_000_000
 # Largest factor table (rows) that scoring broadcasts instead of shuffling.
 FACTOR_BROADCAST_ROWS = 1_000_000
 
@@ -140,15 +135,6 @@ class FactorModel:
     item_map: DataFrame | None = None
 
 
-def hottest_key_rows(ratings: DataFrame, keys: list[str]) -> int:
-    """The largest number of rows that share one value of any of ``keys`` (partially aggregated counts)."""
-    top = 0
-    for k in keys:
-        r = ratings.groupBy(k).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
-        top = max(top, r["m"] or 0)
-    return top
-
-
 def needs_renumbering(df: DataFrame, col: str) -> bool:
     """True when ``col`` holds ids outside MLlib's non-negative 32-bit range."""
     r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
@@ -174,19 +160,19 @@ def fit_als(
     seed: int,
     implicit: bool = False,
     alpha: float = 1.0,
-    num_blocks: int | None = None,
-    method: str = "auto",
+    num_blocks: int = 10,
+    method: str = "mllib",
 ) -> FactorModel:
     """Fit ALS on ``(user, item, rating)`` with any 64-bit ids.
 
-    ``method='auto'`` measures the largest number of ratings held by one user
-    and by one item. MLlib's blocked ALS accumulates each entity's normal
-    equation in one task, so when a single key holds more than
-    ``HOT_KEY_ROWS`` ratings the fit switches to the pre-aggregated solver
-    (``recsmith.operators.als``), whose per-entity sums are partial
-    aggregations. Otherwise MLlib runs; ids outside its 32-bit range are
-    renumbered densely first and mapped back in the factor tables. Rows with
-    a null id or a null or NaN rating are skipped.
+    ``method='mllib'`` is MLlib's blocked ALS; ids outside its 32-bit range are
+    renumbered densely first and mapped back in the factor tables. It sums each
+    entity's normal equation in one task. ``method='pre_aggregated'`` sums them
+    partially before the shuffle (``recsmith.operators.als``), for logs in which
+    one user or item holds very many ratings. Neither this choice nor
+    ``num_blocks``, MLlib's blocks on each side, ever depends on the data or the
+    session, so the same rows and seed give the same model. Rows with a null id
+    or a null or NaN rating are skipped.
     """
     # A row without both ids and a finite rating carries no preference; it is skipped.
     # The cleaned triples are computed once, so the checks below and the fit never re-read the source.
@@ -196,8 +182,6 @@ def fit_als(
             user, item, rating
         )
     )
-    if method == "auto":
-        method = "pre_aggregated" if hottest_key_rows(ratings, [user, item]) > HOT_KEY_ROWS else "mllib"
     if method == "pre_aggregated":
         from recsmith.operators.als import fit_als_pre_aggregated
 
@@ -224,11 +208,6 @@ def fit_als(
         coldStartStrategy="nan",
         nonnegative=False,
     )
-    if not num_blocks:
-        # MLlib's usual 10 blocks per side, more for large inputs (about a million ratings
-        # per block), but never more than one per shuffle partition.
-        parallel = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        num_blocks = max(10, min(parallel, -(-ratings.count() // RATINGS_PER_BLOCK)))
     als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     model = als.fit(data.select(F.col("u").cast("int"), F.col("i").cast("int"), "r"))
     users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")

@@ -113,7 +113,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 def flag_broken_ids(df: DataFrame, id_col: str = "id", pattern: str = "[a-zA-Z]*") -> DataFrame:
     """Rows whose whole id matches ``pattern`` (by default: empty or ASCII letters only)."""
-    return df.where(F.col(id_col).rlike("^(?:" + pattern + ")$"))
+    return df.where(F.col(id_col).rlike("^(?:" + pattern + r")\z"))
 
 
 def row_to_map(df: DataFrame, cols: list[str], out: str = "fields") -> DataFrame:

@@ -164,8 +164,8 @@ def play_factor_model(spark: SparkSession, sf_dir: str, out_dir: str | None = No
 def movie_ranking_report(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
     """Fit on centred ratings; precision/NDCG at 1, 3, 5, MAP of each user's top n; RMSE and R2.
 
-    The metrics score the model's own training rows (pass other rows to
-    measure generalisation).
+    The metrics score the model's own training rows; ``movie_ranking_holdout``
+    measures generalisation.
     """
     rows = materialize(centre_and_binarise(loose_ratings(spark, sf_dir)))
     model = _fit(rows, "user", "movie", "centred", RANKING_PRESET)
@@ -189,6 +189,26 @@ def movie_ranking_report(spark: SparkSession, sf_dir: str, n: int = 10) -> DataF
     return out
 
 
+def ranking_on_holdout(lists: DataFrame, train: DataFrame, test: DataFrame, liked: float = 2.5) -> DataFrame:
+    """Precision and NDCG at 1, 3 and 5, and MAP, of published lists against held-out ratings.
+
+    ``lists`` has ``(user, rank, movie)``; ``train`` and ``test`` have ``(user, movie, rating)``. Users with rows on
+    both sides count; relevant are their test movies with a rating above ``liked``, possibly none.
+    """
+    users = test.select("user").distinct().join(train.select("user").distinct(), "user", "left_semi")
+    relevant = test.where(F.col("rating") > liked).select("user", F.col("movie").alias("item")).distinct().join(users, "user", "left_semi")
+    ranked = lists.select("user", F.col("rank").alias("pos"), F.col("movie").alias("item")).join(users, "user", "left_semi")
+    per_k, map_row = ranking_metrics(ranked, relevant, users, ks=(1, 3, 5))
+    row = lambda frame, name, k: frame.select(F.lit(name).alias("metric"), k.cast("int").alias("k"), F.col(name).alias("value"), "n_users")
+    return row(per_k, "precision", F.col("k")).unionByName(row(per_k, "ndcg", F.col("k"))).unionByName(row(map_row, "map", F.lit(0)))
+
+
+def movie_ranking_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the published movie top-10 lists rank what users liked among their held-out ratings."""
+    train, test = _movie_split(spark, sf_dir)
+    return ranking_on_holdout(movie_top10_items(spark, sf_dir), train, test)
+
+
 def _hotel_split(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     ratings = hotel_docs_to_ratings(spark, sf_dir)
     b = md5_bucket(SPLIT_SEED, "userId", "hotelId")

@@ -13,7 +13,7 @@ from recsmith.operators.factors import fixed_item_factor, fixed_user_factor, sol
 from recsmith.operators.ids import number_in_order
 from recsmith.operators.relational import broadcast_if_small
 from recsmith.operators.metrics import regression_metrics
-from recsmith.operators.topk import top_k_by_dot, top_k_per_group
+from recsmith.operators.topk import top_k_by_dot
 from recsmith.plans.common import SPLIT_SEED, TRAIN_BUCKETS, loose_ratings, rating_tagged, strict_ratings, write_tagged
 from recsmith.session import materialize, output_path, write_parquet
 
@@ -257,36 +257,9 @@ def als_iteration_trace(spark: SparkSession, sf_dir: str, rounds: int = 5) -> Da
     return reduce(DataFrame.unionByName, results)
 
 
-def _vector_key_user() -> F.Column:
-    # Users with equal formula factors share (u mod 17, u mod 19).
-    return F.pmod(F.col("user"), F.lit(17)) * 19 + F.pmod(F.col("user"), F.lit(19))
-
-
-def _vector_key_movie() -> F.Column:
-    # Movies with equal formula factors share (m mod 101, 7m mod 103).
-    return F.pmod(F.col("movie"), F.lit(101)) * 103 + F.pmod(F.pmod(F.col("movie"), F.lit(103)) * 7, F.lit(103))
-
-
-def _top_by_vector(queries: DataFrame, q_id: str, q_key: F.Column, q_vec, candidates: DataFrame, c_id: str,
-                   c_key: F.Column, c_vec, k: int) -> DataFrame:
-    """Exact top-k for formula factors, computed once per distinct vector.
-
-    Only the k smallest ids of each candidate vector can ever be chosen (equal
-    vectors tie and ties go to the smaller id), so the candidate side shrinks
-    to k ids per vector without changing any answer. Each distinct query
-    vector is scored once and the result is joined back to its ids.
-    """
-    cands = candidates.select(c_id).distinct().withColumn("_key", c_key)
-    cands = top_k_per_group(cands.withColumn("_neg", -F.col(c_id).cast("double")), "_key", "_neg", k, c_id)
-    cands = cands.select(F.col(c_id).alias("id"), F.array(*c_vec(c_id)).alias("features"))
-    qs = queries.select(q_id).distinct().withColumn("_key", q_key)
-    # A representative id per vector key is enough to compute that vector.
-    reps = materialize(qs.groupBy("_key").agg(F.min(q_id).alias("_rep_id")))
-    q_feat = reps.select(F.col("_key").alias("id"), F.array(*q_vec("_rep_id")).alias("features"))
-    best = top_k_by_dot(q_feat, cands, k, out_query="_key", out_candidate="_cand")
-    # The lists hold k rows per distinct vector: broadcast them only below a checked size.
-    lists = F.broadcast(best) if reps.count() * k <= BROADCAST_ROWS else best
-    return qs.join(lists, "_key").select(q_id, "rank", "_cand", "score")
+def _with_factors(ids: DataFrame, column: str, factors) -> DataFrame:
+    """The factor table of all ids, as a fitted model would hold it."""
+    return ids.select(F.col(column).alias("id"), F.array(*factors(column)).alias("features"))
 
 
 def _distinct_users_and_movies(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -306,21 +279,15 @@ def _distinct_users_and_movies(spark: SparkSession, sf_dir: str) -> tuple[DataFr
 def fixed_factor_top_items(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Top k movies per user under the formula factors (rated movies included)."""
     users, items = _distinct_users_and_movies(spark, sf_dir)
-    out = _top_by_vector(
-        users, "user", _vector_key_user(), lambda c: fixed_user_factor(c),
-        items, "movie", _vector_key_movie(), lambda c: fixed_item_factor(c), k,
-    )
-    return out.select("user", "rank", F.col("_cand").alias("movie"), "score")
+    users, items = _with_factors(users, "user", fixed_user_factor), _with_factors(items, "movie", fixed_item_factor)
+    return top_k_by_dot(users, items, k, out_query="user", out_candidate="movie")
 
 
 def fixed_factor_top_users(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Top k users per movie under the formula factors."""
     users, items = _distinct_users_and_movies(spark, sf_dir)
-    out = _top_by_vector(
-        items, "movie", _vector_key_movie(), lambda c: fixed_item_factor(c),
-        users, "user", _vector_key_user(), lambda c: fixed_user_factor(c), k,
-    )
-    return out.select("movie", "rank", F.col("_cand").alias("user"), "score")
+    users, items = _with_factors(users, "user", fixed_user_factor), _with_factors(items, "movie", fixed_item_factor)
+    return top_k_by_dot(items, users, k, out_query="movie", out_candidate="user")
 
 
 def cold_start_policies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -253,4 +253,4 @@ def artist_named_recommendations(spark: SparkSession, sf_dir: str, n: int = 3, o
     out = named.select("userid", F.col("id").alias("singerid"), F.col("name").alias("singername"))
     path = output_path(spark, "artist_named_recommendations", out_dir)
     out.orderBy("userid").write.mode("errorifexists").json(path)
-    return spark.read.schema("userid bigint, singerid string, singername string").json(path)
+    return spark.read.schema("userid bigint, singerid string, singername string").json(path).orderBy("userid")

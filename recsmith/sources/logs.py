@@ -48,11 +48,11 @@ def _check(text: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def _value_ok(text: Column, kind: str) -> Column:
-    """Range checks left after the shape matched: 64-bit fit or a finite double."""
-    if kind == "int64":
+def _value_ok(text: Column, field: Field) -> Column:
+    """Range checks left after the shape matched: 64-bit fit, or a number that is finite in the field's type."""
+    if field.kind == "int64":
         return text.try_cast("bigint").isNotNull()
-    d = text.try_cast("double")
+    d = text.try_cast("double").cast(field.spark_type)
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
@@ -65,7 +65,7 @@ def line_pattern(sep: str, kinds: list[str], exact_arity: bool = True) -> str:
     q = re.escape(sep)
     body = q.join("(" + _SHAPES[k] + ")" for k in kinds)
     tail = f"(?:{q})*" if exact_arity else f"(?:{q}.*)?"
-    return "^" + body + tail + "$"
+    return "(?s)^" + body + tail + r"\z"
 
 
 def parse_delimited(
@@ -88,7 +88,7 @@ def parse_delimited(
     plain = F.split(line, "\\Q" + sep + "\\E", -1)
     ok = shape_ok
     for i, f in enumerate(fields):
-        ok = ok & _value_ok(F.get(plain, i), f.kind)
+        ok = ok & _value_ok(F.get(plain, i), f)
     ok = F.coalesce(ok, F.lit(False))
     parts = split_fields(line, sep)
     n = len(fields)
@@ -149,7 +149,7 @@ def parse_rating_csv(lines: DataFrame) -> DataFrame:
     fields = [
         Field("userId", "int64", "bigint"),
         Field("hotelId", "int64", "bigint"),
-        Field("rating", "decimal", "double"),
+        Field("rating", "number", "double"),
     ]
     return parse_delimited(lines, ",", fields, exact_arity=True)
 
@@ -181,7 +181,7 @@ def parse_libsvm_lines(lines: DataFrame, dim: int = POINT_DIM) -> DataFrame:
     """
     parts = split_fields(F.col("line"), " ")
     pairs = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    pair_pattern = r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    pair_pattern = r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
     staged = lines.select(F.col("line"), parts.alias("_parts"), pairs.alias("_pairs"))
     idx = F.transform(F.col("_pairs"), lambda p: F.substring_index(p, ":", 1).try_cast("int"))
     vals = F.transform(F.col("_pairs"), lambda p: F.substring_index(p, ":", -1).try_cast("double"))

@@ -7,7 +7,8 @@ instead of adding to it; the engine replays a batch with exactly the same
 input files (recorded in its offset log).
 
 Sources are folders of Parquet files; new files are picked up as they arrive.
-``pattern`` narrows which files of the folder belong to the stream.
+``pattern`` narrows which files of the folder, or which folders of part files in it,
+belong to the stream.
 """
 
 from __future__ import annotations
@@ -23,11 +24,9 @@ from recsmith.sources.tables import HOTEL_REVIEWS_SCHEMA, LINE_SCHEMA
 
 def _stream(spark: SparkSession, folder: str, schema: str, pattern: str | None, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}" if pattern else folder)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
@@ -52,7 +51,7 @@ def rating_stream_ingest(
     spark: SparkSession,
     sf_dir: str,
     out_dir: str | None = None,
-    pattern: str | None = "rating_lines.parquet",
+    pattern: str | None = "rating_lines.parquet*",
     max_files: int | None = None,
 ) -> DataFrame:
     """Validate arriving rating-log files and append typed rows and quarantined lines.
@@ -139,8 +138,8 @@ def _delta_batches(spark: SparkSession, folder: str, after: int, upto: int, sche
 
 
 def _current_totals(spark: SparkSession, base: str, upto: int, schema: str) -> DataFrame:
-    """Latest snapshot at or before ``upto`` plus the deltas after it, summed per key."""
-    snapshot = _latest_version(spark, f"{base}/snapshots", upto + 1, schema)
+    """Latest snapshot before ``upto``, which may itself be unfinished after a crash, plus the deltas after it, summed per key."""
+    snapshot = _latest_version(spark, f"{base}/snapshots", upto, schema)
     snap_files = snapshot.inputFiles()
     taken = -1
     for f in snap_files:
@@ -157,7 +156,7 @@ def play_stream_totals(
     spark: SparkSession,
     sf_dir: str,
     out_dir: str | None = None,
-    pattern: str | None = "play_lines.parquet",
+    pattern: str | None = "play_lines.parquet*",
     max_files: int | None = None,
 ) -> DataFrame:
     """Running plays and valid-line counts per (user, artist) from arriving play-log files.
@@ -195,7 +194,7 @@ def review_stream_hotel_counts(
     spark: SparkSession,
     sf_dir: str,
     out_dir: str | None = None,
-    pattern: str | None = "hotel_reviews.parquet",
+    pattern: str | None = "hotel_reviews.parquet*",
     max_files: int | None = None,
 ) -> DataFrame:
     """Distinct reviews per (hotel, review month) from arriving review-dump files.
@@ -239,7 +238,7 @@ def review_stream_hotel_counts(
 
 def _current_counts(spark: SparkSession, base: str, upto: int, schema: str) -> DataFrame:
     """Latest count per (hotel, month): the newest change after the last snapshot, else the snapshot row."""
-    snapshot = _latest_version(spark, f"{base}/snapshots", upto + 1, schema)
+    snapshot = _latest_version(spark, f"{base}/snapshots", upto, schema)
     taken = -1
     for f in snapshot.inputFiles():
         for part in f.split("/"):

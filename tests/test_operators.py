@@ -253,14 +253,6 @@ def test_charset_lines_round_trip(spark, tmp_path):
     assert got == ["1\tCafé", "2\tNaïve"]
 
 
-def test_hottest_key_rows(spark):
-    df = spark.createDataFrame([(1, i) for i in range(7)] + [(2, 0), (3, 0)], "u long, i long")
-    from recsmith.operators.factors import hottest_key_rows
-
-    assert hottest_key_rows(df, ["u"]) == 7 and hottest_key_rows(df, ["u", "i"]) == 7
-    assert hottest_key_rows(df, ["i"]) == 3
-
-
 def test_empty_inputs_give_null_metrics_and_zero_counts(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq

@@ -92,3 +92,19 @@ def test_review_counts_ignore_late_copies(spark, sf001, monkeypatch, snapshot_ev
            ingest.review_stream_hotel_counts(spark, incoming, out_dir=out, pattern="*.parquet").collect()}
     want = {(r["offering_id"], r["month"]): r["n_reviews"] for r in hotels.monthly_review_volume(spark, sf001).collect()}
     assert got == want
+
+
+def test_play_totals_survive_a_damaged_newest_snapshot(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "SNAPSHOT_EVERY", 2)
+    incoming = str(tmp_path / "play_lines.parquet")
+    spark.read.parquet(os.path.join(sf001, "play_lines.parquet")).repartition(4).write.parquet(incoming)
+    out = str(tmp_path / "out")
+    whole = {tuple(r) for r in ingest.play_stream_totals(spark, str(tmp_path), out_dir=out, max_files=1).collect()}
+    assert whole == {tuple(r) for r in ingest.play_stream_totals(spark, sf001, out_dir=str(tmp_path / "single")).collect()}
+    # As after a crash while the last batch was being committed: part of its snapshot is missing.
+    snapshot = sorted((tmp_path / "out" / "snapshots").glob("v=*"), key=lambda p: int(p.name[2:]))[-1]
+    next(snapshot.glob("part-*")).unlink()
+    newest = max((p for p in (tmp_path / "out" / "checkpoint" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    newest.unlink()
+    newest.with_name(f".{newest.name}.crc").unlink(missing_ok=True)
+    assert {tuple(r) for r in ingest.play_stream_totals(spark, str(tmp_path), out_dir=out, max_files=1).collect()} == whole
