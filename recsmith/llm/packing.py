@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,13 +25,39 @@ from recsmith.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 50_000  # mean number of pieces that one task packs
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 PLACED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 # Unicode white space. Byte-level pre-tokenizers always split before a run of it, so words can be encoded one by one.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
+class WordEncoder:
+    """A tokenizer that looks up the words it has met before."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        words = WORD.findall(text)
+        new = list(set(words).difference(self.known))
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, list(set(words))
+        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(code.ids, "<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, with the words that it has met."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """The ids of a text, closed by ``end_id``, as little-endian unsigned 32-bit integers in a binary column.
 
@@ -40,22 +66,9 @@ def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        from tokenizers import Tokenizer
-
-        tokenizer, known, end = Tokenizer.from_str(tokenizer_json), {}, np.uint32(end_id).tobytes()
-        for texts in batches:
-            out = []
-            for text in texts:
-                words = WORD.findall(text.as_py() or "")
-                new = list(set(words).difference(known))
-                if len(known) + len(new) > CACHED_WORDS:
-                    known, new = {}, list(set(words))
-                for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(code.ids, "<u4").tobytes()
-                out.append(b"".join([*map(known.__getitem__, words), end]))
-            yield pa.array(out, pa.binary())
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder, end = shared_encoder(tokenizer_json), np.uint32(end_id).tobytes()
+        return pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.binary())
 
     return encode(text)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from recsmith.sources.tables import read_table
 
 MARK = "▁"  # stands for a space, and precedes every text
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
+BLOCK_CHARS = 1 << 21  # long texts are encoded by themselves, others 500 together
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
 UNIGRAM = 1  # kind of model
 UNKNOWN_PENALTY = 10.0
@@ -54,6 +56,17 @@ class Pieces:
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
         self.apart: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers. Words met before are looked up."""
+        split = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        words = set().union(*split)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, words
+        self.known.update(self.encode_words(list(new)))
+        return [b"".join(map(self.known.__getitem__, text)) for text in split]
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
@@ -114,21 +127,25 @@ class Pieces:
         return text.removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def shared_pieces(model: bytes) -> Pieces:
+    """One vocabulary for all tasks of a Python worker, with the words that it has met."""
+    return Pieces(model)
+
+
 def encode(text: Column, model: bytes) -> Column:
     """The ids of a text as ``array<int>``, without start and end marks; none for an empty text or null."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, known = Pieces(model), {}
+        pieces = shared_pieces(model)
         for texts in batches:
-            out = []
+            out, block = [], []
             for text in texts:
-                words = WORD.findall(MARK + t.replace(" ", MARK)) if (t := text.as_py()) else []
-                new = set(words).difference(known)
-                if len(known) + len(new) > CACHED_WORDS:
-                    known, new = {}, set(words)
-                known.update(pieces.encode_words(list(new)))
-                out.append(b"".join(map(known.__getitem__, words)))
+                block.append(text.as_py() or "")
+                if sum(map(len, block[-64:])) > BLOCK_CHARS or len(block) == 500:
+                    out, block = out + pieces.encode(block), []
+            out += pieces.encode(block)
             ends = np.cumsum([0, *(len(o) // 4 for o in out)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")))
 
@@ -140,7 +157,7 @@ def decode(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(model)
+        pieces = shared_pieces(model)
         for batch in batches:
             yield pa.array([pieces.decode(i.values.to_numpy(zero_copy_only=False)) if i.is_valid else None for i in batch], pa.string())
 
