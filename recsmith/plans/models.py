@@ -206,7 +206,8 @@ def ranking_on_holdout(lists: DataFrame, train: DataFrame, test: DataFrame, like
 def movie_ranking_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the published movie top-10 lists rank what users liked among their held-out ratings."""
     train, test = _movie_split(spark, sf_dir)
-    return ranking_on_holdout(movie_top10_items(spark, sf_dir), train, test)
+    lists = movie_top10_items(spark, sf_dir).select("user", F.posexplode("recommendations").alias("pos", "offer"))
+    return ranking_on_holdout(lists.select("user", (F.col("pos") + 1).alias("rank"), "offer.movie"), train, test)
 
 
 def _hotel_split(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
