@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +28,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 50_000  # mean number of pieces that one task packs
 CACHED_WORDS = 1 << 19
+BLOCK_CHARS = 1 << 20  # texts are encoded together up to about this length
 PLACED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 # Unicode white space. Byte-level pre-tokenizers always split before a run of it, so words can be encoded one by one.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -41,15 +44,18 @@ class WordEncoder:
 
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        words = WORD.findall(text)
-        new = list(set(words).difference(self.known))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [WORD.findall(text) for text in texts]
+        words = set().union(*split)
+        new = list(words.difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(set(words))
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+            self.known, new = {}, list(words)
+        for start in range(0, len(new), 1000):
+            some = new[start : start + 1000]
+            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("I", code.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, text)) for text in split]
 
 
 @lru_cache(maxsize=1)
@@ -58,6 +64,18 @@ def shared_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def text_blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, some at a time, so that a block is either short or ends with a very long text."""
+    block, chars = [], 0
+    for text in texts:
+        block.append(text.as_py() or "")
+        chars += len(block[-1])
+        if chars > BLOCK_CHARS:
+            yield block
+            block, chars = [], 0
+    yield block
+
+
 def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """The ids of a text, closed by ``end_id``, as little-endian unsigned 32-bit integers in a binary column.
 
@@ -68,7 +86,8 @@ def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoder, end = shared_encoder(tokenizer_json), np.uint32(end_id).tobytes()
-        return pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.binary())
+        codes = (code for block in text_blocks(texts) for code in encoder.encode(block))
+        return pa.array([code + end for code in codes], pa.binary())
 
     return encode(text)
 

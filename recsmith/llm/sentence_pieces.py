@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from recsmith.llm.packing import text_blocks
 from recsmith.sources.tables import read_table
 
 MARK = "▁"  # stands for a space, and precedes every text
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 CACHED_WORDS = 1 << 19
-BLOCK_CHARS = 1 << 21  # long texts are encoded by themselves, others 500 together
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
 UNIGRAM = 1  # kind of model
 UNKNOWN_PENALTY = 10.0
@@ -71,40 +72,54 @@ class Pieces:
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         found, before = {}, ""
-        states: list[tuple[float, str]] = [(0.0, "")]
+        extend = self._extend_best if self.unigram else self._extend_merged
+        lasts, totals = [""], [0.0]  # the forward state of each prefix: its best last piece, and the path's score
         for word in sorted(words):
             shared = 0
-            while shared < min(len(word), len(before)) and word[shared] == before[shared]:
+            for a, b in zip(word, before):
+                if a != b:
+                    break
                 shared += 1
-            del states[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(self._forward(word, end, states))
-            pieces, end = [], len(word)
+            del lasts[shared + 1 :], totals[shared + 1 :]
+            extend(word, lasts, totals)
+            ids, end = [], len(word)
             while end:
-                pieces.append(states[end][1])
-                end -= len(pieces[-1])
-            found[word] = np.array([i for p in reversed(pieces) for i in self._ids(p)], "<u4").tobytes()
+                piece = lasts[end]
+                ids += (self.ids[piece],) if piece in self.ids else self._spelled(piece)
+                end -= len(piece)
+            ids.reverse()
+            found[word] = array("I", ids).tobytes()
             before = word
         return found
 
-    def _forward(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
-        best = None
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            if piece in self.ids or start == end - 1:
-                if self.unigram:
-                    path = (states[start][0] + self.scores.get(piece, self.missing), piece)
-                    best = path if best is None or path[0] > best[0] else best
-                elif self._stay_apart(states[start][1], piece):
-                    return 0.0, piece
-        return best
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if pair not in self.apart:
-            if len(self.apart) > 4 * CACHED_WORDS:
-                self.apart.clear()
-            self.apart[pair] = self._merge(left + right) == [p for p in pair if p]
+    def _extend_best(self, word: str, lasts: list[str], totals: list[float]) -> None:
+        """Add the states of the prefixes of ``word`` that have none yet, for a unigram model."""
+        for end in range(len(lasts), len(word) + 1):
+            score, piece = totals[end - 1] + self.scores.get(word[end - 1], self.missing), word[end - 1]
+            for start in range(max(0, end - self.longest), end - 1):
+                longer = word[start:end]
+                if longer in self.scores and totals[start] + self.scores[longer] >= score:
+                    score, piece = totals[start] + self.scores[longer], longer
+            lasts.append(piece)
+            totals.append(score)
+
+    def _extend_merged(self, word: str, lasts: list[str], totals: list[float]) -> None:
+        """The same for a pair-merging model, whose paths need no scores."""
+        ids, apart, longest = self.ids, self.apart, self.longest
+        for end in range(len(lasts), len(word) + 1):
+            for start in range(end - longest if end > longest else 0, end):
+                piece = word[start:end]
+                if piece in ids or start == end - 1:
+                    pair = (lasts[start], piece)
+                    stays = apart.get(pair)
+                    if stays or stays is None and self._stay_apart(pair):
+                        lasts.append(piece)
+                        break
+
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        if len(self.apart) > 4 * CACHED_WORDS:
+            self.apart.clear()
+        self.apart[pair] = self._merge("".join(pair)) == [p for p in pair if p]
         return self.apart[pair]
 
     def _merge(self, text: str) -> list[str]:
@@ -117,10 +132,9 @@ class Pieces:
             at = min(options)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+    def _spelled(self, character: str) -> list[int]:
+        """The ids of a character without a piece of its own, last byte first."""
+        return [self.bytes[b] for b in reversed(character.encode())] if self.bytes else [self.unknown]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -140,12 +154,7 @@ def encode(text: Column, model: bytes) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = shared_pieces(model)
         for texts in batches:
-            out, block = [], []
-            for text in texts:
-                block.append(text.as_py() or "")
-                if sum(map(len, block[-64:])) > BLOCK_CHARS or len(block) == 500:
-                    out, block = out + pieces.encode(block), []
-            out += pieces.encode(block)
+            out = [code for block in text_blocks(texts) for code in pieces.encode(block)]
             ends = np.cumsum([0, *(len(o) // 4 for o in out)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")))
 
