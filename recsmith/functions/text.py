@@ -61,24 +61,3 @@ def is_decimal(c: Column | str, exponent: bool = False) -> Column:
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing space characters only."""
     return F.btrim(_as_col(c), F.lit(" "))
-
-
-def strip_controls(c: Column | str) -> Column:
-    """Remove spaces and ASCII control characters at both ends."""
-    controls = "".join(chr(i) for i in range(0, 33))
-    return F.btrim(_as_col(c), F.lit(controls))
-
-
-def matches_whole(c: Column | str, pattern: str) -> Column:
-    """Whole-string regular expression match."""
-    return _as_col(c).rlike("^(?:" + pattern + r")\z")
-
-
-def concat_label(prefix: str, c: Column | str) -> Column:
-    """A literal prefix followed by a field; a null field gives null."""
-    return F.concat(F.lit(prefix), _as_col(c).cast("string"))
-
-
-def decode_bytes(c: Column | str, charset: str = "ISO-8859-1") -> Column:
-    """Decode raw bytes with a named charset (every byte is one char in ISO-8859-1)."""
-    return F.decode(_as_col(c), charset)

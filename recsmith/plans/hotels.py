@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.functions.keys import parse_day_date, parse_month_date
@@ -47,6 +47,12 @@ def hotel_docs_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _fullness(review_ids: Column) -> tuple[Column, Column]:
+    """What decides between crawls of a hotel: the number of reviews, ``_n``, then the joined review ids, ``_ids``."""
+    n = F.when(review_ids.isNull(), F.lit(0)).otherwise(F.size(review_ids))
+    return n.alias("_n"), F.coalesce(F.array_join(review_ids, "|", ""), F.lit("")).alias("_ids")
+
+
 def dedupe_documents(documents: DataFrame) -> DataFrame:
     """Keep one document per HotelID: the one with the most reviews (null counts as 0).
 
@@ -55,12 +61,9 @@ def dedupe_documents(documents: DataFrame) -> DataFrame:
     ``min_by`` aggregates partially, so each map task ships at most one
     document per hotel into the shuffle.
     """
-    n = F.when(F.col("Reviews").isNull(), F.lit(0)).otherwise(F.size("Reviews"))
-    # Equal counts with different reviews are settled by the joined review ids, so the pick is repeatable.
-    ids = F.coalesce(F.array_join(F.transform("Reviews", lambda r: F.coalesce(r["ReviewID"], F.lit(""))), "|"), F.lit(""))
     keyed = documents.select(
-        F.col("HotelInfo.HotelID").alias("_hid"), F.struct("HotelInfo", "Reviews").alias("_doc"), n.alias("_n"),
-        ids.alias("_ids"),
+        F.col("HotelInfo.HotelID").alias("_hid"), F.struct("HotelInfo", "Reviews").alias("_doc"),
+        *_fullness(F.col("Reviews.ReviewID")),
     )
     kept = keyed.groupBy("_hid").agg(
         F.min_by("_doc", F.struct(-F.col("_n"), F.col("_ids"))).alias("_doc"), F.max("_n").alias("n_reviews")
@@ -219,34 +222,47 @@ def hotel_named_recommendations(spark: SparkSession, sf_dir: str, out_dir: str |
     return spark.read.schema("Author string, userID bigint, itemName string, itemID bigint").json(path)
 
 
-def _kept_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
-    kept = dedupe_documents(docs(spark, sf_dir))
-    return kept.select(
-        F.col("HotelInfo.HotelID").alias("HotelID"), F.col("HotelInfo.Name").alias("hotel_name"),
-        "n_reviews", F.explode_outer("Reviews").alias("r"),
+def kept_review_fields(documents: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """The documents that ``dedupe_documents`` keeps, with an array for each of the named review fields.
+
+    ``fields`` maps output names to paths below ``Reviews``. Only these leaves are read and shuffled, not
+    the review texts. Also returns ``HotelID``, ``hotel_name`` and ``n_reviews``; one row per hotel.
+    """
+    lifted = [F.col(f"Reviews.{path}").alias(name) for name, path in fields.items()]
+    keyed = documents.select(
+        F.col("HotelInfo.HotelID").alias("HotelID"), F.struct(F.col("HotelInfo.Name").alias("hotel_name"), *lifted).alias("_doc"),
+        *_fullness(F.col("Reviews.ReviewID")),
+    )
+    kept = keyed.groupBy("HotelID").agg(
+        F.min_by("_doc", F.struct(-F.col("_n"), F.col("_ids"))).alias("_doc"), F.max("_n").cast("bigint").alias("n_reviews")
     )
+    return kept.select("HotelID", "n_reviews", "_doc.*")
 
 
 def hotel_review_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per deduplicated hotel: reviews, distinct authors, mean overall and review date range."""
-    rows = _kept_reviews(spark, sf_dir)
-    overall = trim_spaces("r.Ratings.Overall")
-    day = parse_day_date("r.Date")
-    return rows.groupBy("HotelID").agg(
-        F.first("hotel_name").alias("hotel_name"),
-        F.max("n_reviews").cast("bigint").alias("n_reviews"),
-        F.count_distinct("r.Author").cast("bigint").alias("n_authors"),
-        F.avg(F.when(is_decimal(overall), overall.cast("double"))).alias("mean_overall"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
+    kept = kept_review_fields(docs(spark, sf_dir), {"authors": "Author", "dates": "Date", "scores": "Ratings.Overall"})
+    authors = F.filter(F.array_distinct("authors"), lambda a: a.isNotNull())
+    numbers = F.transform(F.transform("scores", trim_spaces), lambda s: F.when(is_decimal(s), s.try_cast("double")))
+    days = F.transform("dates", parse_day_date)
+    typed = kept.select(
+        "HotelID", "hotel_name", "n_reviews", F.coalesce(F.size(authors), F.lit(0)).cast("bigint").alias("n_authors"),
+        F.filter(numbers, lambda x: x.isNotNull()).alias("_numbers"), days.alias("_days"),
+    )
+    total = F.aggregate("_numbers", F.lit(0.0), lambda t, x: t + x)
+    return typed.select(
+        "HotelID", "hotel_name", "n_reviews", F.when(F.col("n_reviews") > 0, F.col("n_authors")).otherwise(0).alias("n_authors"),
+        F.when(F.size("_numbers") > 0, total / F.size("_numbers")).alias("mean_overall"),
+        F.array_min("_days").alias("first_date"), F.array_max("_days").alias("last_date"),
     )
 
 
 def author_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per exact-text Author of deduplicated documents: reviews, distinct hotels, first and last date."""
-    rows = _kept_reviews(spark, sf_dir).where(F.col("r.Author").isNotNull())
-    day = parse_day_date("r.Date")
-    return rows.groupBy(F.col("r.Author").alias("Author")).agg(
+    kept = kept_review_fields(docs(spark, sf_dir), {"Author": "Author", "Date": "Date"})
+    rows = kept.select("HotelID", F.inline(F.arrays_zip("Author", "Date"))).where(F.col("Author").isNotNull())
+    day = parse_day_date("Date")
+    return rows.groupBy("Author").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_reviews"),
         F.count_distinct("HotelID").cast("bigint").alias("n_hotels"),
         F.min(day).alias("first_date"),
@@ -254,6 +270,33 @@ def author_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+ASPECTS = ["overall", "value", "rooms", "location", "cleanliness", "service"]
+
+
+def _aspect_scores(hotel: Column, scores: dict[str, Column], from_dump: bool) -> list[Column]:
+    """Select list that turns a review's scores into rows of ``(hotel, from_dump, aspect, score)``."""
+    pairs = F.array(*[F.struct(F.lit(a).alias("aspect"), score.alias("score")) for a, score in scores.items()])
+    return [hotel.alias("hotel"), F.lit(from_dump).alias("from_dump"), F.inline(pairs)]
+
+
+def hotel_aspect_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean score per hotel and aspect, over crawled documents and the review dump together.
+
+    Only scores from 1 to 5 count. ``n_docs`` and ``n_dump`` tell how many came from each source.
+    """
+    kept = kept_review_fields(docs(spark, sf_dir), {a: f"Ratings.{a.capitalize()}" for a in ASPECTS})
+    crawled = kept.select("HotelID", F.inline(F.arrays_zip(*ASPECTS)))
+    texts = {a: trim_spaces(a) for a in ASPECTS}
+    from_docs = _aspect_scores(hotel_number("HotelID"), {a: F.when(is_decimal(t), t.try_cast("double")) for a, t in texts.items()}, False)
+    dump = read_table(spark, sf_dir, "hotel_reviews").select("id", "offering_id", *[F.col(f"ratings.{a}").alias(a) for a in ASPECTS])
+    from_dump = _aspect_scores(F.col("offering_id"), {a: F.col(a) for a in ASPECTS}, True)
+    scores = crawled.select(*from_docs).union(dump.dropDuplicates(["id"]).select(*from_dump))
+    counted = scores.where(F.col("hotel").isNotNull() & F.col("score").between(1, 5))
+    return counted.groupBy("hotel", "aspect").agg(
+        F.count_if(~F.col("from_dump")).alias("n_docs"), F.count_if("from_dump").alias("n_dump"), F.avg("score").alias("mean_score")
+    )
+
+
 def load_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review id (copies are identical) with author fields flattened and dates parsed."""
     once = reviews.dropDuplicates(["id"])

@@ -75,6 +75,27 @@ def movie_ratings_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return holdout_report(train, test, model, "user", "movie", "rating")
 
 
+def movie_model_vs_baselines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """RMSE of the movie-preset model and of three averages of the train rows, on the same held-out ratings.
+
+    The averages are the mean of all ratings, the movie's mean, and the movie's mean plus how far
+    the user's ratings lie above their movies' means.
+    """
+    train, test = _movie_split(spark, sf_dir)
+    model = _fit(train, "user", "movie", "rating", MOVIE_PRESET)
+    rating = F.col("rating").cast("double")
+    overall = train.agg(F.avg(rating)).first()[0]
+    by_movie = materialize(train.groupBy("movie").agg(F.avg(rating).alias("movie_mean")))
+    by_user = train.join(by_movie, "movie").groupBy("user").agg(F.avg(rating - F.col("movie_mean")).alias("offset"))
+    scored = predict_pairs(model, test, "user", "movie", cold_start="drop").join(by_movie, "movie").join(by_user, "user")
+    guesses = {
+        "mean": F.lit(overall), "movie": F.col("movie_mean"), "offset": F.col("movie_mean") + F.col("offset"),
+        "factors": F.col("prediction").cast("double"),
+    }
+    errors = [F.sqrt(F.avg((rating - guess) * (rating - guess))).alias(f"rmse_{name}") for name, guess in guesses.items()]
+    return scored.agg(F.count(F.lit(1)).alias("n_scored"), *errors)
+
+
 def _publish(ranked: DataFrame, key: str, item: str, out_key: str, out_item: str, path: str) -> DataFrame:
     lists = nest_ranked(ranked, key, item, "score", out_item, "rating").withColumnRenamed(key, out_key)
     return write_parquet(lists, path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.functions.keys import md5_bucket
+from recsmith.functions.text import INTEGER_PATTERN
 from recsmith.operators.curves import adjacent_pairs, trapezoid_area
 from recsmith.operators.factors import fixed_item_factor, fixed_user_factor, solve_rank2
 from recsmith.operators.ids import number_in_order
@@ -16,6 +17,7 @@ from recsmith.operators.metrics import regression_metrics
 from recsmith.operators.topk import top_k_by_dot
 from recsmith.plans.common import SPLIT_SEED, TRAIN_BUCKETS, loose_ratings, rating_tagged, strict_ratings, write_tagged
 from recsmith.session import materialize, output_path, write_parquet
+from recsmith.sources.tables import read_table
 
 REG = 0.01
 # Largest number of rows a lookup table may have and still be broadcast.
@@ -375,11 +377,49 @@ def movie_rating_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+MOVIE_DOC_SCHEMA = (
+    "array<struct<movieId:string,title:string,year:int,genres:array<string>,"
+    "credits:array<struct<name:string,role:string>>,updated:bigint>>"
+)
+CATALOG_VIEW = "movie_catalog"
+
+
+def parse_movie_documents(lines: DataFrame) -> DataFrame:
+    """JSON lines as a struct ``doc``, a number ``movie``, the raw ``line`` and an ``error`` (null if readable).
+
+    A readable line is one complete object with an integer ``movieId``. Read as the only element of
+    a list, a line with a cut-off end or anything after the object fails as a whole.
+    """
+    text = F.btrim("line", F.lit(" \t\r\n"))
+    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), MOVIE_DOC_SCHEMA, {"allowSingleQuotes": "false"})
+    whole = text.startswith("{") & text.endswith("}") & (F.size("_docs") == 1)
+    read = lines.withColumn("_docs", documents).select("line", F.when(whole, F.get("_docs", F.lit(0))).alias("doc"))
+    movie = F.when(F.col("doc.movieId").rlike(INTEGER_PATTERN), F.col("doc.movieId").try_cast("bigint"))
+    return read.withColumn("movie", movie).withColumn("error", F.when(F.col("movie").isNull(), F.lit("no movie")))
+
+
+def movie_catalog_load(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest delivery of every movie's document: title, year, genres and directors.
+
+    Unreadable lines go to a quarantine. The written catalog is also offered to SQL as the temporary
+    view ``movie_catalog``.
+    """
+    path = output_path(spark, "movie_catalog_load", out_dir)
+    parsed = write_parquet(parse_movie_documents(read_table(spark, sf_dir, "movie_docs")), f"{path}/parsed")
+    parsed.where(F.col("error").isNotNull()).select("line", "error").write.mode("errorifexists").parquet(f"{path}/quarantine")
+    newest = F.max_by("doc", F.struct("doc.updated", "line")).alias("doc")
+    current = parsed.where(F.col("error").isNull()).groupBy("movie").agg(newest)
+    directors = F.transform(F.filter("doc.credits", lambda c: c["role"] == "director"), lambda c: c["name"])
+    catalog = current.select("movie", "doc.title", "doc.year", "doc.genres", F.coalesce(directors, F.array().cast("array<string>")).alias("directors"))
+    write_parquet(catalog, f"{path}/catalog").createOrReplaceTempView(CATALOG_VIEW)
+    return spark.table(CATALOG_VIEW)
+
+
 __all__ = [
     "rating_lines_strict", "rating_lines_loose", "latest_ratings_upsert", "rating_split_assign",
     "centred_binary_ratings", "movie_rating_summary", "user_relevant_items", "rating_year_distribution",
     "approx_movie_rating_quantiles", "fixed_factor_predictions", "regression_metrics_fixed",
     "item_factor_solve", "user_fold_in", "reconstruction_rmse", "als_iteration_trace",
     "fixed_factor_top_items", "fixed_factor_top_users", "cold_start_policies", "rating_curve_pairs",
-    "rating_curve_area", "movie_popularity", "movie_rating_trend",
+    "rating_curve_area", "movie_popularity", "movie_rating_trend", "movie_catalog_load",
 ]

@@ -1,28 +1,13 @@
-"""File readers and writers beyond the Parquet tables.
-
-Readers take explicit schemas where the caller knows them (no inference
-scan); writers fail when the target exists unless told otherwise, and write
-one part file only on request (``single_file``), after all upstream work has
-run in parallel.
-"""
+"""Readers of text files in other charsets than UTF-8."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from recsmith.functions.text import split_fields, strip_controls
 
 # A separator that never occurs in line-oriented text, so the CSV reader keeps each line whole.
 _NO_SEPARATOR = "\u0001"
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (``value``) of UTF-8 text files."""
-    return spark.read.text(path)
-
-
 def scan_text_charset(spark: SparkSession, path: str, charset: str = "ISO-8859-1") -> DataFrame:
     """One row per line of text files in a named charset (``value``).
 
@@ -38,48 +23,3 @@ def scan_text_charset(spark: SparkSession, path: str, charset: str = "ISO-8859-1
         .schema("value string")
         .csv(path)
     )
-
-
-def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON lines from a file or glob; pass ``schema`` to skip the inference pass."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.json(path)
-
-
-def scan_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
-    """LIBSVM files as ``(label, features array<double>)``; indices are 1-based in the file."""
-    reader = spark.read.format("libsvm")
-    if num_features:
-        reader = reader.option("numFeatures", num_features)
-    df = reader.load(path)
-    return df.select("label", vector_to_array("features").alias("features"))
-
-
-def read_typed_records(spark: SparkSession, path: str, ddl: str, sep: str = ",") -> DataFrame:
-    """Delimited lines into a fixed typed schema; fields are trimmed, bad numbers become null."""
-    fields = [f.strip().split() for f in ddl.split(",")]
-    parts = split_fields(F.col("value"), sep)
-    return spark.read.text(path).select(
-        *[strip_controls(F.get(parts, i)).try_cast(t).alias(n) for i, (n, t) in enumerate(fields)]
-    )
-
-
-def read_named_fields(spark: SparkSession, path: str, names: list[str], sep: str = ",") -> DataFrame:
-    """Delimited lines into nullable string columns named at run time; fields are trimmed."""
-    parts = split_fields(F.col("value"), sep)
-    return spark.read.text(path).select(*[strip_controls(F.get(parts, i)).alias(n) for i, n in enumerate(names)])
-
-
-def from_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A table from in-memory records (small inputs such as lookup lists)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def sink_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Headerless CSV; ``single_file`` moves the final write into one task."""
-    (df.repartition(1) if single_file else df).write.mode(mode).csv(path, header=False)
-
-
-def sink_json(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """JSON lines; nested lists and structs are kept."""
-    (df.repartition(1) if single_file else df).write.mode(mode).json(path)

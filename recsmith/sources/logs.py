@@ -52,6 +52,8 @@ def _value_ok(text: Column, field: Field) -> Column:
     """Range checks left after the shape matched: 64-bit fit, or a number that is finite in the field's type."""
     if field.kind == "int64":
         return text.try_cast("bigint").isNotNull()
+    if field.spark_type.startswith("decimal"):
+        return text.try_cast(field.spark_type).isNotNull()
     d = text.try_cast("double").cast(field.spark_type)
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 

@@ -35,6 +35,7 @@ SCHEMAS = {
     "rating_lines": LINE_SCHEMA,
     "play_lines": LINE_SCHEMA,
     "point_lines": LINE_SCHEMA,
+    "movie_docs": LINE_SCHEMA,
     "artist_lines": BYTES_LINE_SCHEMA,
     "hotel_docs": HOTEL_DOCS_SCHEMA,
     "hotel_reviews": HOTEL_REVIEWS_SCHEMA,

@@ -13,7 +13,7 @@ EXACT = [
     "hotel_docs_flatten", "hotel_docs_dedupe", "author_ids_assign", "author_ids_extend",
     "hotel_docs_to_ratings", "hotel_ratings_csv_load", "hotel_name_lookup", "hotel_named_recommendations",
     "hotel_review_stats", "author_activity", "review_dump_load", "review_feature_table",
-    "review_location_counts", "monthly_review_volume",
+    "review_location_counts", "monthly_review_volume", "hotel_aspect_scores",
 ]
 
 

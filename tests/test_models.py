@@ -273,3 +273,13 @@ def test_hotel_and_play_holdout_counts_exact(spark, sf):
         f"""SELECT count(*) FROM ({reference_sql('play_downsample').replace('bucket < 1', 'bucket < 500')})"""
     ).fetchall()[0][0]
     assert p["n_sampled"] == sample and p["n_train"] + p["n_test"] == sample
+
+
+def test_baselines_by_hand(spark, sf001, monkeypatch):
+    # Ratings made up for the test: user 2 rates one above the movies' means, user 1 one below.
+    train = spark.createDataFrame([(1, 1, 2.0), (2, 1, 4.0), (1, 2, 1.0), (2, 2, 3.0)], "user long, movie long, rating float")
+    test = spark.createDataFrame([(1, 1, 2.0), (2, 2, 4.0), (3, 1, 5.0), (1, 9, 5.0)], "user long, movie long, rating float")
+    monkeypatch.setattr(models, "_movie_split", lambda *_: (train, test))
+    row = models.movie_model_vs_baselines(spark, sf001).first()
+    assert row["n_scored"] == 2 and row["rmse_factors"] >= 0
+    assert [row[f"rmse_{name}"] for name in ("mean", "movie", "offset")] == pytest.approx([(1.25) ** 0.5, (2.5) ** 0.5, 0.5**0.5])

@@ -35,3 +35,9 @@ def test_lookup_scans_only_needed_columns(spark, sf001):
 def test_topk_filter_runs_before_the_shuffle(spark, sf001):
     plan = _plan(music.play_rank_evaluator(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["hotel_review_stats", "author_activity", "hotel_aspect_scores"])
+def test_hotel_figures_do_not_read_review_texts(spark, sf001, name):
+    scans = [line for line in _plan(getattr(hotels, name)(spark, sf001)).split("\n") if "FileScan" in line]
+    assert scans and not any("Content" in line or "Title" in line or "text" in line.split("ReadSchema")[1] for line in scans)
