@@ -27,7 +27,7 @@ from recsmith.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 50_000  # mean number of pieces that one task packs
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18  # about 60 MB in each task
 BLOCK_CHARS = 1 << 20  # texts are encoded together up to about this length
 PLACED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 # Unicode white space. Byte-level pre-tokenizers always split before a run of it, so words can be encoded one by one.
@@ -60,7 +60,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, with the words that it has met."""
+    """One encoder for all tasks of a Python worker, as reading the tokenizer takes a while."""
     return WordEncoder(tokenizer_json)
 
 
@@ -84,10 +84,12 @@ def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, end = shared_encoder(tokenizer_json), np.uint32(end_id).tobytes()
-        codes = (code for block in text_blocks(texts) for code in encoder.encode(block))
-        return pa.array([code + end for code in codes], pa.binary())
+        for texts in batches:
+            codes = (code for block in text_blocks(texts) for code in encoder.encode(block))
+            yield pa.array([code + end for code in codes], pa.binary())
+        encoder.known = {}  # the worker lives on
 
     return encode(text)
 

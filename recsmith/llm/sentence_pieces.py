@@ -24,7 +24,7 @@ from recsmith.sources.tables import read_table
 
 MARK = "▁"  # stands for a space, and precedes every text
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18  # and as many pairs of pieces: about 120 MB in each task
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
 UNIGRAM = 1  # kind of model
 UNKNOWN_PENALTY = 10.0
@@ -117,7 +117,7 @@ class Pieces:
                         break
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        if len(self.apart) > 4 * CACHED_WORDS:
+        if len(self.apart) >= CACHED_WORDS:
             self.apart.clear()
         self.apart[pair] = self._merge("".join(pair)) == [p for p in pair if p]
         return self.apart[pair]
@@ -143,7 +143,7 @@ class Pieces:
 
 @lru_cache(maxsize=1)
 def shared_pieces(model: bytes) -> Pieces:
-    """One vocabulary for all tasks of a Python worker, with the words that it has met."""
+    """One vocabulary for all tasks of a Python worker, as reading it takes a while."""
     return Pieces(model)
 
 
@@ -157,6 +157,7 @@ def encode(text: Column, model: bytes) -> Column:
             out = [code for block in text_blocks(texts) for code in pieces.encode(block)]
             ends = np.cumsum([0, *(len(o) // 4 for o in out)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")))
+        pieces.known, pieces.apart = {}, {}  # the worker lives on
 
     return ids(text)
 
