@@ -283,3 +283,21 @@ def test_baselines_by_hand(spark, sf001, monkeypatch):
     row = models.movie_model_vs_baselines(spark, sf001).first()
     assert row["n_scored"] == 2 and row["rmse_factors"] >= 0
     assert [row[f"rmse_{name}"] for name in ("mean", "movie", "offset")] == pytest.approx([(1.25) ** 0.5, (2.5) ** 0.5, 0.5**0.5])
+
+
+def test_percentile_rank_chooses_in_cross_validation(spark, tmp_path):
+    from pyspark.ml.recommendation import ALS
+    from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+
+    from recsmith.operators.metrics import PercentileRankEvaluator
+
+    # Plays made up for the test: two groups of listeners, each with its own artists.
+    plays = [(u, a, 1.0 + (u * a) % 5) for u in range(12) for a in range(12) if u % 2 == a % 2]
+    rows = spark.createDataFrame(plays, "user int, artist int, plays float")
+    als = ALS(userCol="user", itemCol="artist", ratingCol="plays", rank=2, maxIter=2, seed=1, coldStartStrategy="drop")
+    evaluator = PercentileRankEvaluator(k=2, queryCol="user", labelCol="artist", weightCol="plays")
+    grid = ParamGridBuilder().addGrid(als.regParam, [0.01, 1.0]).build()
+    fitted = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2, seed=1).fit(rows)
+    assert len(fitted.avgMetrics) == 2 and all(0 <= m <= 1 for m in fitted.avgMetrics)
+    fitted.write().save(str(tmp_path / "tuned"))
+    assert CrossValidatorModel.load(str(tmp_path / "tuned")).getEvaluator().getOrDefault("k") == 2
