@@ -6,6 +6,10 @@ together without sending every window, consecutive windows that share a minimise
 packed string, a super-k-mer, to the minimiser's bucket. There, equal windows are
 found exactly by sorting. Super-k-mers whose minimiser occurs in one document only
 have no equal elsewhere and stay at home.
+
+A minimiser in a common line draws windows from very many documents, most of them
+different. Its bucket is dealt to several tasks, and the windows that none of them found
+repeated then meet one by one, by all their words.
 """
 
 from __future__ import annotations
@@ -15,8 +19,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recsmith.sources.tables import read_table
@@ -27,7 +32,10 @@ BUCKET_ROWS = 10_000  # super-k-mers of one minimiser that are sorted together;
 CHUNK_ROWS = 10_000  # super-k-mers sorted at a time, rounded up to whole buckets
 NO_ID = (1 << 63) - 1  # stands for a missing id, so that such documents come last
 MIX = np.uint64(0x9E3779B97F4A7C15)
-PACKED = "minimiser long, salt long, salts long, id long, print long, start long, packed binary, stop long"
+LEFT_ROWS = 10_000  # single windows handed on at a time
+PACKED = "minimiser long, salt long, salts long, id long, print long, start long, packed binary"
+REPEATED = "id long, print long, start long, stop long"
+LEFT = "id long, print long, start long, packed binary"
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -47,9 +55,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     wanted = wanted.groupBy("id", "print").agg(F.collect_list(F.struct("minimiser", "salts", "start", "windows")).alias("_runs"))
     # The same columns as in the last join, so that Spark shuffles the texts once for both.
     packed = keyed.join(wanted.withColumnsRenamed({"id": "_id", "print": "_print"}), ["_id", "_print"]).mapInArrow(lambda batches: _pack(batches, window), PACKED)
-    first = _sort_buckets(packed, ["minimiser", "salt"], window)
-    second = _sort_buckets(first.where("packed is not null").withColumns({"salt": F.lit(0).cast("long"), "salts": F.lit(1).cast("long")}), ["minimiser"], window)
-    cuts = first.where("packed is null").union(second).groupBy("id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("_cuts"))
+    near, left = _sort_buckets(packed, window), _sort_buckets(packed, window, left=True)
+    # Of equal windows, at most one document's for each task is left.
+    far = left.withColumn("low", F.min("id").over(Window.partitionBy("packed"))).where("id > low")
+    cuts = near.union(far.select("id", "print", "start", F.col("start") + window)).groupBy("id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("_cuts"))
     joined = keyed.join(cuts.withColumnsRenamed({"id": "_id", "print": "_print"}), ["_id", "_print"], "left")
     rest = [c for c in docs.columns if c not in ("kept", "n_words", "n_removed")]
     return joined.select(*rest, _cut(F.col("text").cast("binary"), F.col("_cuts")).alias("_rest")).select(*rest, "_rest.*")
@@ -95,40 +104,40 @@ def _pack(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             salt = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True))
             for run in runs.as_py():
                 start = run["start"]
-                out.append((run["minimiser"], salt % run["salts"], run["salts"], key, mark, start, b" ".join(words[start : start + run["windows"] + window - 1]), None))
-        yield _rows(out)
+                out.append((run["minimiser"], salt % run["salts"], run["salts"], key, mark, start, b" ".join(words[start : start + run["windows"] + window - 1])))
+        yield _rows(out, PACKED)
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    fields = [field.split() for field in PACKED.split(", ")]
+def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    fields = [field.split() for field in schema.split(", ")]
     columns = list(zip(*rows)) or [()] * len(fields)
     return pa.record_batch([pa.array(c, pa.binary() if kind == "binary" else pa.int64()) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
 
 
-def _sort_buckets(packed: DataFrame, keys: list[str], window: int) -> DataFrame:
+def _sort_buckets(packed: DataFrame, window: int, left: bool = False) -> DataFrame:
     """Repeated windows of each bucket as rows with ``start`` and ``stop``, the words they cover.
 
-    Where a minimiser's bucket was dealt to several tasks, the windows that no task found repeated come back as
-    packed strings, to be sorted again together: of equal windows at most one for each task.
+    With ``left``, instead every other window of the buckets that were dealt to several tasks, with its words.
     """
+    keys = ["minimiser", "salt"]
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
-            held += batch.to_pylist()
+            held += (batch.filter(pc.greater(batch["salts"], 1)) if left else batch).to_pylist()
             if len(held) >= CHUNK_ROWS:
                 last = tuple(held[-1][k] for k in keys)
                 whole = next((i for i in range(len(held) - 1, -1, -1) if tuple(held[i][k] for k in keys) != last), -1) + 1
                 if whole:
-                    yield _rows(_repeated(held[:whole], window))
+                    yield from _repeated(held[:whole], window, left)
                     held = held[whole:]
         if held:
-            yield _rows(_repeated(held, window))
+            yield from _repeated(held, window, left)
 
-    return packed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, PACKED)
+    return packed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, LEFT if left else REPEATED)
 
 
-def _repeated(rows: list[dict], window: int) -> list[tuple]:
+def _repeated(rows: list[dict], window: int, left: bool) -> Iterator[pa.RecordBatch]:
     """The output rows of :func:`_sort_buckets` for some whole buckets."""
     strings = [row["packed"].split(b" ") for row in rows]
     sizes = np.array([len(words) for words in strings])
@@ -144,16 +153,19 @@ def _repeated(rows: list[dict], window: int) -> list[tuple]:
     earliest = ids[order][first][np.cumsum(first) - 1]
     repeated = np.zeros(len(order), bool)
     repeated[order] = ids[order] > earliest
+    if left:
+        single = np.flatnonzero(~repeated)
+        for some in np.split(single, range(LEFT_ROWS, len(single), LEFT_ROWS)):
+            places = [(rows[r], strings[r], at) for r, at in zip(row[some].tolist(), place[some].tolist())]
+            yield _rows([(r["id"], r["print"], r["start"] + at, b" ".join(words[at : at + window])) for r, words, at in places], LEFT)
+        return
     edge = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (repeated[1:] != repeated[:-1])])
     out = []
     for a, n in zip(edge, np.diff(edge, append=len(row))):
-        r, at = rows[row[a]], int(place[a])
-        start, stop = r["start"] + at, r["start"] + at + int(n) + window - 1
         if repeated[a]:
-            out.append((None, None, None, r["id"], r["print"], start, None, stop))
-        elif r["salts"] > 1:
-            out.append((r["minimiser"], r["salt"], r["salts"], r["id"], r["print"], start, b" ".join(strings[row[a]][at : at + int(n) + window - 1]), None))
-    return out
+            r, start = rows[row[a]], rows[row[a]]["start"] + int(place[a])
+            out.append((r["id"], r["print"], start, start + int(n) + window - 1))
+    yield _rows(out, REPEATED)
 
 
 def window_kinds(words: list[bytes], window: int) -> np.ndarray:

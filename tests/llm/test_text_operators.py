@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,6 +95,22 @@ def test_repeated_windows_match_brute_force(docs, monkeypatch, bucket_rows):
     assert sorted(got) == sorted(expected)
 
 
+def test_a_common_line_between_different_words_is_not_searched_in_one_task(spark, monkeypatch):
+    search = substrings._repeated
+
+    def bounded(rows, *args):
+        assert max(Counter((r["minimiser"], r["salt"]) for r in rows).values()) < 100
+        return search(rows, *args)
+
+    monkeypatch.setattr(substrings, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(substrings, "_repeated", bounded)
+    line = " ".join(f"licence{i}" for i in range(40))
+    texts = [" ".join(f"d{i}w{j}" for j in range(30)) + f" {line} " + " ".join(f"d{i}v{j}" for j in range(30)) for i in range(400)]
+    rows = spark.createDataFrame([*enumerate(texts), (400, texts[7])], "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["n_removed"] for r in substrings.without_repeats(rows).collect()}
+    assert got == dict.fromkeys(range(400), 0) | {400: 100}
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     pages = [f"https://a{i}.example.net/en/story{i}" for i in range(40)] + [f"http://b{i}.net/win/cash{i}" for i in range(40)]
     odd = ["HTTP://X.ORG/fr/a?b", "http://example.com/de", "http://net", None, "", "no scheme", "https://q.test/en/story7", "http://q.test/win/cash7", "http://q.test/win/cash7"]
