@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing.
 
-Of the hashes of all runs of ``k`` consecutive words, each window of ``w`` neighbouring
+Of the hashes of all runs of ``k`` consecutive characters, each window of ``w`` neighbouring
 hashes keeps its smallest, the rightmost one if several are equal. Two texts that share
-a passage of at least ``w`` + ``k`` - 1 words therefore keep at least one common hash,
-and the kept positions tell where.
+a passage of at least ``w`` + ``k`` - 1 characters therefore keep at least one common
+hash, and the kept positions tell where. Characters serve short texts and scripts without
+spaces as well as long ones.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM_WORDS = 5
-WINDOW = 8
-LAST = (1 << 31) - 1  # no text has more words
+GRAM_CHARS = 8
+WINDOW = 4
+LAST = (1 << 31) - 1  # no text has more bytes
+HASH_BITS = (1 << 63) - 1 - LAST
 
 
 def let(value: Column, body) -> Column:
@@ -21,31 +23,27 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def winnow(text: Column, gram_words: int = GRAM_WORDS, window: int = WINDOW) -> Column:
+def winnow(text: Column, gram_chars: int = GRAM_CHARS, window: int = WINDOW) -> Column:
     """The kept hashes of a text as ``array<struct<hash long, position long>>``, by position.
 
-    Words are runs of characters other than ASCII white space; positions count them from 0, hashes have 32 bits.
-    A text with fewer words than a gram has one hash, of all its words; one without words, or null, has none.
+    ASCII white space is left out; positions count the other characters from 0, hashes have 32 bits. A text with
+    fewer characters than a gram has one hash, of all its characters; one without any, or null, has none.
     """
-    space = " \t\n\x0b\f\r"
-    words = F.split(F.btrim(text, F.lit(space)), f"[{space}]+")
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    kept = let(hashed, lambda hashes: let(_grams(hashes, gram_words), lambda grams: _smallest(grams, window)))
-    parts = F.transform(kept, lambda k: F.struct(F.shiftright(k, 31).alias("hash"), (LAST - k.bitwiseAND(F.lit(LAST))).alias("position")))
-    return F.when(F.btrim(text, F.lit(space)) != "", parts).otherwise(F.array().cast("array<struct<hash:bigint,position:bigint>>"))
+    dense = F.regexp_replace(text, "[ \\t\\n\\x0b\\f\\r]+", "")
+    kept = let(F.encode(dense, "UTF-32"), lambda points: let(_grams(points, gram_chars), lambda grams: _smallest(grams, window)))
+    place = lambda k: F.shiftright(LAST - k.bitwiseAND(F.lit(LAST)), 2)
+    parts = F.transform(kept, lambda k: F.struct(F.shiftright(k, 31).alias("hash"), place(k).alias("position")))
+    return F.when(dense != "", parts).otherwise(F.array().cast("array<struct<hash:bigint,position:bigint>>"))
 
 
-def _grams(hashes: Column, gram_words: int) -> Column:
-    """A hash for each run of words (of all words, if they are fewer), with its place in the lower bits.
+def _grams(points: Column, size: int) -> Column:
+    """A hash for each run of characters of four bytes (of all, if they are fewer), with its place in the lower bits.
 
     Later places have smaller numbers there, so that the smallest of equal hashes is the rightmost.
     """
-
-    def run(first: Column, i: Column) -> Column:
-        gram = F.xxhash64(first, *[F.get(hashes, i + j) for j in range(1, gram_words)])
-        return F.shiftleft(F.shiftrightunsigned(gram, 32), 31).bitwiseOR(LAST - i)
-
-    return _first(F.transform(hashes, run), gram_words)
+    last = F.greatest(F.octet_length(points) - (4 * size - 1), F.lit(1))
+    hashed = lambda at: F.xxhash64(F.substring(points, at, F.lit(4 * size)))
+    return F.transform(F.sequence(F.lit(1), last, F.lit(4)), lambda at: hashed(at).bitwiseAND(F.lit(HASH_BITS)).bitwiseOR(LAST - at))
 
 
 def _first(runs: Column, span: int) -> Column:

@@ -233,6 +233,13 @@ def test_winnowing_keeps_the_rightmost_smallest_hash(spark):
     assert prints[3] == prints[6] and prints[0] == prints[1] == [] and len(prints[2]) == 1
 
 
+def test_short_and_unspaced_texts_stay_alike_when_half_is_kept(spark):
+    pairs = [("the quick brown fox jumps over it", "the quick brown fox met my old cat"), ("今天天气很好我们一起去公园散步吧", "今天天气很好我们一起去学校读书了")]
+    df = spark.createDataFrame([*pairs, ("the quick brown fox", "今天天气很好我们一起去")], "a string, b string")
+    likeness = [r[0] for r in df.select(winnowing.likeness(winnowing.winnow(F.col("a")), winnowing.winnow(F.col("b")))).collect()]
+    assert 0 < likeness[0] < 1 and 0 < likeness[1] < 1 and likeness[2] == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.keep_one_of_each(none).count() == substrings.without_repeats(none).count() == 0
