@@ -130,20 +130,24 @@ def _leaning(trees, featured: DataFrame) -> DataFrame:
 def fit_toxicity(labelled: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 42) -> ToxicityModel:
     """Fit on ``labelled``, rows of ``(text, toxic)``; rows with a null label are left out.
 
-    Above ``training_rows`` rows a random part of about that size is used. Four fifths fit the trees, the rest
-    the calibration. If one class is missing, every score is the share of toxic rows (0 without any rows).
+    Above ``training_rows`` rows a random part of about that size is used. Of each class, four fifths
+    fit the trees and the rest the calibration; a class with a single text uses it for both. If one class is
+    missing, every score is the share of toxic rows (0 without any rows).
     """
     sample = at_most(labelled.where("toxic is not null"), training_rows, seed)
-    sides = sample.select("text", F.col("toxic").cast("double").alias("label"), (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("calibrates"))
-    sides = write_parquet(sides, output_path(labelled.sparkSession, "toxicity-sample"))
-    totals = {r["calibrates"]: (r["n"], r["toxic"]) for r in sides.groupBy("calibrates").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).collect()}
-    if any(not 0 < totals.get(side, (0, 0))[1] < totals[side][0] for side in (True, False)):
-        return ToxicityModel(frozenset(), None, None, sum(t for _, t in totals.values()) / max(1, sum(n for n, _ in totals.values())))
-    stems = learn_stems(sides.where("not calibrates"))
-    ready = sides.select(toxicity_features(F.col("text"), stems).alias("f"), "label", "calibrates")
+    rows = sample.select("text", F.col("toxic").cast("double").alias("label"), F.hash("text").alias("place"))
+    rows = write_parquet(rows, output_path(labelled.sparkSession, "toxicity-sample"))
+    classes = {r["label"]: r for r in rows.groupBy("label").agg(F.percentile_approx("place", 0.2).alias("fifth"), F.max("place").alias("last")).collect()}
+    if len(classes) < 2:
+        return ToxicityModel(frozenset(), None, None, max(classes, default=0.0))
+    of_class = lambda field: F.when(F.col("label") == 1, classes[1.0][field]).otherwise(classes[0.0][field])
+    calibrates = F.col("place") <= of_class("fifth")
+    sides = rows.select("text", "label", calibrates.alias("calibrates"), (~calibrates | (of_class("fifth") == of_class("last"))).alias("fits"))
+    stems = learn_stems(sides.where("fits"))
+    ready = sides.select(toxicity_features(F.col("text"), stems).alias("f"), "label", "calibrates", "fits")
     ready = write_parquet(ready, output_path(labelled.sparkSession, "toxicity-training")).withColumn("_features", array_to_vector("f"))
     boosting = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_predicted", maxIter=20, maxDepth=3, stepSize=0.2, subsamplingRate=0.8, seed=seed)
-    trees = boosting.setRawPredictionCol("_raw").setProbabilityCol("_probability").fit(ready.where("not calibrates"))
+    trees = boosting.setRawPredictionCol("_raw").setProbabilityCol("_probability").fit(ready.where("fits"))
     leaning = _leaning(trees, ready.where("calibrates"))
     calibration = IsotonicRegression(featuresCol="_leaning", labelCol="label", predictionCol="_calibrated").fit(leaning)
     return ToxicityModel(stems, trees, calibration, 0.0)

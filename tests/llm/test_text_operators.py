@@ -218,6 +218,14 @@ def test_toxicity_of_unseen_texts(spark):
     assert none.score(unseen).agg(F.max("score")).first()[0] == 0
 
 
+@pytest.mark.parametrize("n_toxic", [1, 2])
+def test_few_toxic_rows_still_give_a_model(spark, n_toxic):
+    rows = [(text(i, 40), 0) for i in range(60)] + [(f"you stupid idiot {text(-i, 20)}", 1) for i in range(1, n_toxic + 1)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    scores = [r["score"] for r in model.score(spark.createDataFrame([rows[-1], rows[0]], "text string, toxic int")).collect()]
+    assert scores[0] > scores[1]
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash(spark):
     texts = ["", None, "a b c", text(5, 200), " ".join(random.Random(1).choices("ab", k=300)), "x " * 40, " " + text(5, 200)]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
