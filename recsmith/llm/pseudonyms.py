@@ -16,10 +16,11 @@ from recsmith.sources.tables import read_table
 KEY_SETTING = "spark.recsmith.pseudonyms.key"
 ROUNDS = 8
 
+NAME = r"[\p{L}\p{M}\p{N}_.%+-]"  # in an e-mail address before the @, in any script
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What each kind looks like; the first that fits a match decides. Cards and dates are checked further.
 FORMATS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": rf"(?<!{NAME}){NAME}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-])",
     "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -191,6 +192,13 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(d - 9 * (d > 9) for d in digits) % 10 == 0
 
 
+@pytest.mark.parametrize("name", ["josé", "josé.m", "jose\u0301", "jürgen-ß", "m.josé"])
+def test_accented_mail_names_are_replaced_whole(spark, name):
+    # Made-up addresses.
+    row = pseudonyms.pseudonymise(spark.createDataFrame([(f"to {name}@mail.example now",)], "text string"), "k").first()
+    assert row["n_replaced"] == 1 and re.fullmatch("to [a-p]{16}@mail.example now", row["text"])
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     moved = numbers.select(pseudonyms.permute_digits(F.col("n"), "x", "k").alias("n"))
