@@ -4,23 +4,26 @@
 ``WindowGroupLimit`` before the shuffle, so a hot key ships at most k rows per
 map task.
 
-``top_k_by_dot`` scores every query vector against every candidate vector
-without materialising pairs: both sides are cut into blocks of bounded size,
-each (query block, candidate block) meets in one ``applyInPandas`` group that
-multiplies the two blocks in NumPy and keeps k per query, and a final
-``top_k_per_group`` merges the per-block winners. The order is total: score
-descending, then candidate id ascending.
+``top_k_by_dot`` finds every query vector's best candidates without
+materialising pairs. Both sides are cut into blocks of bounded size, which are
+multiplied in NumPy. Candidates are in order of length, the longest first: after
+the first block each query knows its k-th best score so far, and blocks whose
+vectors are too short to reach it are never sent or multiplied. The order is
+total: score descending, then candidate id ascending.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recsmith.operators.ids import number_in_order
+from recsmith.session import materialize
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -39,22 +42,19 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def _blocks(count: int, block_size: int) -> int:
-    return max(1, math.ceil(count / block_size))
-
-
 def _top_k_cells(scores: np.ndarray, cids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, column) indices of each row's k best cells: score descending, then candidate id.
 
     A partition finds each row's k-th largest score in linear time; only the
     cells at or above it (the winners plus any ties at the cut) are sorted.
+    Cells of minus infinity never win.
     """
     n_rows, n_cols = scores.shape
     kk = min(k, n_cols)
     if kk == 0 or n_rows == 0:
         return np.array([], np.int64), np.array([], np.int64)
     kth = np.partition(scores, n_cols - kk, axis=1)[:, n_cols - kk]
-    rows, cols = np.nonzero(scores >= kth[:, None])
+    rows, cols = np.nonzero((scores >= kth[:, None]) & (scores > -np.inf))
     order = np.lexsort((cids[cols], -scores[rows, cols], rows))
     rows, cols = rows[order], cols[order]
     starts = np.searchsorted(rows, np.arange(n_rows))
@@ -62,6 +62,10 @@ def _top_k_cells(scores: np.ndarray, cids: np.ndarray, k: int) -> tuple[np.ndarr
     return rows[keep], cols[keep]
 
 
+# A bound on a product of single-precision vectors, computed from their lengths, is widened by this share.
+ROUNDING = 1e-4
+
+
 def top_k_by_dot(
     queries: DataFrame,
     candidates: DataFrame,
@@ -73,52 +77,36 @@ def top_k_by_dot(
     out_candidate: str = "candidate",
     score_type: str = "double",
     block_size: int = 4096,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     """For every query row, the k candidates with the largest dot product.
 
     ``queries`` and ``candidates`` hold ``(id, features array)``. Returns
     ``(out_query, rank, out_candidate, score)``. ``score_type`` 'float'
     computes in single precision, as factor models store their factors.
+    ``exclude`` holds ``(query, candidate)`` pairs, in columns of these names,
+    that must not be returned; a query then gets its k best others.
     """
-    q = queries.select(F.col(query_id).cast("bigint").alias("qid"), F.col(features).alias("qv"))
-    c = candidates.select(F.col(candidate_id).cast("bigint").alias("cid"), F.col(features).alias("cv"))
-    n_q, n_c = q.count(), c.count()
-    if n_q == 0 or n_c == 0:
-        spark = queries.sparkSession
-        return spark.createDataFrame(
-            [], f"{out_query} bigint, rank int, {out_candidate} bigint, score {score_type}"
-        )
-    bq, bc = _blocks(n_q, block_size), _blocks(n_c, block_size)
-    # Each query row is sent to every candidate block and vice versa; a group
-    # (qb, cb) then holds one query block and one candidate block.
-    q_rep = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq))).withColumn(
-        "cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)).cast("array<bigint>"))
-    )
-    c_rep = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(bc))).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<bigint>"))
-    )
-    np_type = np.float32 if score_type == "float" else np.float64
-
-    def block_top_k(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame(
-                {"qid": np.array([], np.int64), "cid": np.array([], np.int64), "score": np.array([], np.float64)}
-            )
-        qm = np.stack(qpdf["qv"].to_numpy()).astype(np_type, copy=False)
-        cm = np.stack(cpdf["cv"].to_numpy()).astype(np_type, copy=False)
-        qids = qpdf["qid"].to_numpy()
-        cids = cpdf["cid"].to_numpy()
-        scores = qm @ cm.T
-        rows, cols = _top_k_cells(scores, cids, k)
-        return pd.DataFrame({"qid": qids[rows], "cid": cids[cols], "score": scores[rows, cols].astype(np.float64)})
-
-    per_block = (
-        q_rep.groupBy("qb", "cb")
-        .cogroup(c_rep.groupBy("qb", "cb"))
-        .applyInPandas(block_top_k, schema="qid bigint, cid bigint, score double")
-    )
-    merged = top_k_per_group(per_block, "qid", "score", k, "cid")
-    return merged.select(
+    vector = F.col(features).cast(f"array<{score_type}>")
+    length = F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    q = queries.select(F.col(query_id).cast("bigint").alias("qid"), vector.alias("qv"), length.alias("reach"))
+    c = candidates.select(F.col(candidate_id).cast("bigint").alias("cid"), vector.alias("cv"), length.alias("size"))
+    blocks = -(-c.count() // block_size)
+    if blocks > 1:
+        # The longest vectors come first: they give high scores early, and a bound for all blocks after them.
+        placed = number_in_order(c, [F.col("size").desc(), F.col("cid")], "place", start=0)
+        c = placed.withColumn("block", F.floor(F.col("place") / block_size)).drop("place")
+    else:
+        c = c.withColumn("block", F.lit(0).cast("bigint"))
+    parts = max(1, -(-q.count() // block_size))
+    seen = _excluded_cells(exclude, c, parts) if exclude is not None else None
+    first = q.select("qid", "qv", F.lit(0).cast("bigint").alias("block"), F.lit(None).cast("double").alias("least"))
+    found = _best_in_blocks(first, c.where("block = 0"), seen, k, parts)
+    if blocks > 1:
+        found = materialize(found)
+        later = _best_in_blocks(_within_reach(q, found, c, k), c.where("block > 0"), seen, k, parts)
+        found = found.unionByName(later)
+    return top_k_per_group(found, "qid", "score", k, "cid").select(
         F.col("qid").alias(out_query),
         F.col("rank").cast("int").alias("rank"),
         F.col("cid").alias(out_candidate),
@@ -126,6 +114,70 @@ def top_k_by_dot(
     )
 
 
+def _part(qid: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(qid), F.lit(parts)).cast("int")
+
+
+def _excluded_cells(exclude: DataFrame, candidates: DataFrame, parts: int) -> DataFrame:
+    """Excluded pairs, gathered for each block of queries and candidates."""
+    pairs = exclude.select(F.col("query").cast("bigint").alias("qid"), F.col("candidate").cast("bigint").alias("cid")).distinct()
+    placed = pairs.join(candidates.select("cid", "block"), "cid").withColumn("part", _part(F.col("qid"), parts))
+    return placed.groupBy("block", "part").agg(F.collect_list(F.struct("qid", "cid")).alias("seen"))
+
+
+def _within_reach(queries: DataFrame, found: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each query once for every block after the first that may hold one of its k best candidates.
+
+    No score exceeds the product of both lengths, and blocks are in order of length, so a query needs
+    the blocks up to some number. One length for each block comes to the driver.
+    """
+    longest = [r["longest"] for r in candidates.groupBy("block").agg(F.max("size").alias("longest")).orderBy("block").collect()]
+    shortest_first = np.array(longest)[::-1]
+
+    @F.arrow_udf("long")
+    def blocks_to_see(reach: pa.Array, least: pa.Array) -> pa.Array:
+        own, least = reach.to_numpy(zero_copy_only=False), least.to_numpy(zero_copy_only=False)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            needed = np.where((own > 0) & (least > 0), least / own, 0.0)
+        return pa.array(len(longest) - np.searchsorted(shortest_first * (1 + ROUNDING), needed))
+
+    kth = found.groupBy("qid").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+    known = queries.join(kth, "qid", "left").withColumn("last", blocks_to_see("reach", F.coalesce("least", F.lit(0.0))))
+    return known.where("last > 1").select("qid", "qv", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("last") - 1)).alias("block"), "least")
+
+
+def _best_in_blocks(asked: DataFrame, candidates: DataFrame, seen: DataFrame | None, k: int, parts: int) -> DataFrame:
+    """The k best candidates of each asked block, as ``(qid, cid, score)``; those below ``least`` are left out."""
+    asking = asked.groupBy("block", _part(F.col("qid"), parts).alias("part")).agg(F.collect_list(F.struct("qid", "qv", "least")).alias("asking"))
+    packed = candidates.groupBy("block").agg(F.collect_list(F.struct("cid", "cv")).alias("offered"))
+    copies = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    met = asking.join(copies, ["block", "part"])
+    met = met.join(seen, ["block", "part"], "left") if seen is not None else met.withColumn("seen", F.lit(None).cast("array<struct<qid:bigint,cid:bigint>>"))
+    columns = {"qids": F.col("asking.qid"), "qv": F.flatten("asking.qv"), "least": F.col("asking.least"), "cids": F.col("offered.cid"), "cv": F.flatten("offered.cv"), "seen_q": F.col("seen.qid"), "seen_c": F.col("seen.cid")}
+
+    names = list(columns)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                value = {name: batch[name][i].values for name in names}
+                qids, qv, least, cids, cv = (value[name].to_numpy(zero_copy_only=False) for name in ("qids", "qv", "least", "cids", "cv"))
+                order = np.argsort(cids)
+                cids, cv = cids[order], cv.reshape(len(cids), -1)[order]
+                scores = qv.reshape(len(qids), -1) @ cv.T
+                if value["seen_q"] is not None:
+                    by_id = np.argsort(qids)
+                    row = by_id[np.searchsorted(qids, value["seen_q"].to_numpy(), sorter=by_id).clip(max=len(qids) - 1)]
+                    here = qids[row] == value["seen_q"].to_numpy()  # queries that no longer ask are not here
+                    scores[row[here], np.searchsorted(cids, value["seen_c"].to_numpy()[here])] = -np.inf
+                rows, cols = _top_k_cells(scores, cids, k)
+                best = scores[rows, cols].astype(np.float64)
+                keep = ~(best < least[rows])
+                yield pa.record_batch([pa.array(qids[rows][keep]), pa.array(cids[cols][keep]), pa.array(best[keep])], names=["qid", "cid", "score"])
+
+    return met.select(*[value.alias(name) for name, value in columns.items()]).mapInArrow(score, "qid bigint, cid bigint, score double")
+
+
 def nest_ranked(
     ranked: DataFrame, key: str, item: str, score: str, out_item: str, out_score: str, out_col: str = "recommendations"
 ) -> DataFrame:
@@ -136,8 +188,3 @@ def nest_ranked(
             F.array_sort(F.collect_list(entry)), lambda e: F.struct(e[out_item].alias(out_item), e[out_score].alias(out_score))
         ).alias(out_col)
     )
-
-
-def rank_desc(score: Column) -> Column:
-    """Descending order with NaN treated as missing (sorted last)."""
-    return F.when(F.isnan(score), F.lit(None)).otherwise(score).desc_nulls_last()

@@ -25,7 +25,7 @@ from recsmith.plans.common import (
     TRAIN_BUCKETS, loose_ratings, strict_ratings, valid_plays,
 )
 from recsmith.plans.hotels import hotel_docs_to_ratings
-from recsmith.plans.movies import centre_and_binarise, split_ratings
+from recsmith.plans.movies import centre_and_binarise, movie_catalog_load, split_ratings
 from recsmith.plans.music import downsample_plays
 from recsmith.session import materialize, output_path, write_parquet
 from recsmith.sources.tables import read_table
@@ -117,6 +117,23 @@ def movie_top10_users(spark: SparkSession, sf_dir: str, n: int = 10, out_dir: st
     return _publish(ranked, "movie", "user", "movie", "user", output_path(spark, "movie_top10_users", out_dir))
 
 
+def movie_unseen_offers(spark: SparkSession, sf_dir: str, n: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The n best movies that each user has not rated, with their catalog titles, written as JSON lines.
+
+    The model is the movie preset's on all ratings. Movies without a title are offered too. A user who
+    has rated nearly everything gets what is left.
+    """
+    rows = materialize(strict_ratings(spark, sf_dir))
+    model = _fit(rows, "user", "movie", "rating", MOVIE_PRESET)
+    rated = rows.select(F.col("user").alias("query"), F.col("movie").alias("candidate"))
+    best = top_k_by_dot(model.users, model.items, n, out_query="user", out_candidate="movie", score_type="float", exclude=rated)
+    titles = movie_catalog_load(spark, sf_dir).select("movie", "title")
+    offers = best.join(titles, "movie", "left").select("user", "rank", "movie", "title", "score")
+    path = output_path(spark, "movie_unseen_offers", out_dir)
+    offers.write.mode("errorifexists").json(path)
+    return spark.read.schema(offers.schema).json(path)
+
+
 def movie_model_train_store(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit on all rows, report training MSE, save the model, reload it and check predictions agree."""
     rows = materialize(strict_ratings(spark, sf_dir))

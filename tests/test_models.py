@@ -78,6 +78,31 @@ def movies_split_sql() -> str:
     return f'SELECT DISTINCT "user", movie FROM ({body}) WHERE split = \'train\''
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unseen_offers_match_brute_force(spark, data_root, folder, tmp_path, monkeypatch):
+    sf, fitted = os.path.join(data_root, folder), []
+    fit = models._fit
+    monkeypatch.setattr(models, "_fit", lambda *args, **kwargs: fitted.append(fit(*args, **kwargs)) or fitted[-1])
+    offers = models.movie_unseen_offers(spark, sf, out_dir=str(tmp_path / "offers")).collect()
+    assert spark.read.json(str(tmp_path / "offers")).count() == len(offers)
+    factors = lambda table: {r["id"]: np.array(r["features"]) for r in table.collect()}
+    users, items = factors(fitted[0].users), factors(fitted[0].items)
+    titles = {r["movie"]: r["title"] for r in movies.movie_catalog_load(spark, sf).collect()}
+    rated, got = {}, {}
+    for r in strict_ratings(spark, sf).collect():
+        rated.setdefault(r["user"], set()).add(r["movie"])
+    for r in offers:
+        got.setdefault(r["user"], {})[r["rank"]] = r
+        assert r["title"] == titles.get(r["movie"])
+    for user, seen in rated.items():
+        left = {m: float(users[user] @ v) for m, v in items.items() if m not in seen}
+        mine = got.get(user, {})
+        assert sorted(mine) == list(range(1, min(10, len(left)) + 1))
+        assert len({r["movie"] for r in mine.values()} - seen) == len(mine)
+        best = sorted(left.values(), reverse=True)[: len(mine)]
+        assert np.allclose([mine[rank]["score"] for rank in sorted(mine)], best, atol=1e-4)
+
+
 def test_movie_holdout_counts_exact(spark, sf):
     r = models.movie_ratings_holdout(spark, sf).first()
     from recsmith.plans import reference_sql

@@ -17,6 +17,7 @@ from recsmith.operators.ids import assign_dense_ids, number_in_order
 from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics, regression_metrics
 from recsmith.operators.relational import cast_columns, flag_broken_ids, join_any_of, map_rows
 from recsmith.sources.files import scan_text_charset
+from recsmith.operators import topk
 from recsmith.operators.topk import top_k_by_dot, top_k_per_group
 from recsmith.plans.points import cluster_report, fit_centres
 from recsmith.sources import logs
@@ -220,6 +221,35 @@ def test_top_k_by_dot_matches_brute_force(spark, block_size):
             assert got[(u, rank)] == (i, -neg)
 
 
+@pytest.mark.parametrize("block_size", [7, 4096])
+def test_excluded_candidates_make_room_for_the_next_best(spark, block_size):
+    rnd = random.Random(6)
+    vectors = lambda n: [(i, [float(rnd.randint(-3, 3)) for _ in range(3)]) for i in range(n)]
+    users, items = vectors(30), vectors(50)
+    # User 0 has seen all but two, user 1 all; the others a few, some of them twice or unknown.
+    seen = {(0, i) for i in range(48)} | {(1, i) for i in range(50)} | {(rnd.randrange(2, 30), rnd.randrange(50)) for _ in range(300)}
+    table = lambda rows: spark.createDataFrame(rows, "id long, features array<double>")
+    exclude = spark.createDataFrame([*seen, *list(seen)[:9], (2, 999), (999, 2)], "query long, candidate long")
+    got = top_k_by_dot(table(users), table(items), 5, block_size=block_size, exclude=exclude)
+    want = []
+    for u, a in users:
+        scored = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in items if (u, i) not in seen)
+        want += [(u, rank, i, -score) for rank, (score, i) in enumerate(scored[:5], start=1)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_blocks_out_of_reach_are_not_multiplied(spark):
+    rnd = random.Random(7)
+    item = lambda i: (i, [rnd.uniform(0.5, 1) * 0.9**i, rnd.uniform(0.5, 1) * 0.9**i])
+    users, items = [(u, [rnd.random(), rnd.random()]) for u in range(20)] + [(20, [0.0, 0.0])], [item(i) for i in range(100)]
+    query = spark.createDataFrame(users, "qid long, qv array<double>").withColumn("reach", F.sqrt(F.col("qv")[0] ** 2 + F.col("qv")[1] ** 2))
+    blocks = spark.createDataFrame([(i, i // 10, (v[0] ** 2 + v[1] ** 2) ** 0.5) for i, v in items], "cid long, block long, size double")
+    first = [(u, i, a[0] * b[0] + a[1] * b[1]) for u, a in users for i, b in items[:10]]
+    needed = topk._within_reach(query, spark.createDataFrame(first, "qid long, cid long, score double"), blocks, 10).collect()
+    assert len([r for r in needed if r["qid"] == 20]) == 9  # all scores are equal, so every block counts
+    assert 0 < len(needed) - 9 < 20 * 9 / 2
+
+
 def test_general_solve_matches_rank2_closed_form(spark):
     rnd = random.Random(3)
     rows = [(e, rnd.uniform(-1, 1), rnd.uniform(-1, 1), float(rnd.randint(1, 5))) for e in range(30) for _ in range(rnd.randint(1, 9))]
