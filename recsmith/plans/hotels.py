@@ -48,15 +48,16 @@ def hotel_docs_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fullness(review_ids: Column) -> tuple[Column, Column]:
-    """What decides between crawls of a hotel: the number of reviews, ``_n``, then the joined review ids, ``_ids``."""
+    """What decides between crawls of a hotel: the number of reviews, ``_n``, then their ids in list order, ``_ids``."""
     n = F.when(review_ids.isNull(), F.lit(0)).otherwise(F.size(review_ids))
-    return n.alias("_n"), F.coalesce(F.array_join(review_ids, "|", ""), F.lit("")).alias("_ids")
+    return n.alias("_n"), F.coalesce(review_ids, F.array().cast("array<string>")).alias("_ids")
 
 
 def dedupe_documents(documents: DataFrame) -> DataFrame:
     """Keep one document per HotelID: the one with the most reviews (null counts as 0).
 
-    Among equally full crawls the one whose joined review ids sort first wins.
+    Among equally full crawls the one whose review ids come first wins, compared
+    one by one as text; a missing id comes before any other.
 
     ``min_by`` aggregates partially, so each map task ships at most one
     document per hotel into the shuffle.

@@ -7,9 +7,9 @@ own top-N does not promise at the cut-off.
 
 from __future__ import annotations
 
-import itertools
-
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from recsmith.operators.factors import (
 from recsmith.operators.ids import assign_dense_ids
 from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics, regression_metrics
 from recsmith.operators.topk import nest_ranked, top_k_by_dot
+from recsmith.operators.tuning import best_point, cross_validate
 from recsmith.plans.common import (
     FOLD_SEED, HOTEL_PRESET, MODEL_SEED, MOVIE_PRESET, MUSIC_PRESET, RANKING_PRESET, SPLIT_SEED, STORE_PRESET,
     TRAIN_BUCKETS, loose_ratings, strict_ratings, valid_plays,
@@ -275,22 +276,20 @@ def hotel_top5_publish(spark: SparkSession, sf_dir: str, n: int = 5, out_dir: st
     ).json(path)
 
 
-def _play_sample_split(spark: SparkSession, sf_dir: str, fraction: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sample = materialize(downsample_plays(valid_plays(spark, sf_dir), fraction))
-    b = md5_bucket(SPLIT_SEED, "user", "artist")
-    split = sample.withColumn("_split", b)
-    return sample, split.where(F.col("_split") < TRAIN_BUCKETS), split.where(F.col("_split") >= TRAIN_BUCKETS)
+def _play_split(spark: SparkSession, sf_dir: str, fraction: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    rows = materialize(downsample_plays(valid_plays(spark, sf_dir), fraction).withColumn("_split", md5_bucket(SPLIT_SEED, "user", "artist")))
+    return rows, rows.where(F.col("_split") < TRAIN_BUCKETS), rows.where(F.col("_split") >= TRAIN_BUCKETS)
 
 
-def play_counts_holdout(spark: SparkSession, sf_dir: str, fraction: float = 0.0001) -> DataFrame:
-    """Music preset (implicit, rank 10, reg 1, alpha 40) on a hashed sample; RMSE against raw counts.
+def play_counts_holdout(spark: SparkSession, sf_dir: str, fraction: float = 1.0) -> DataFrame:
+    """Music preset (implicit, rank 10, reg 1, alpha 40) on 80% of the play log; RMSE against raw counts.
 
-    The RMSE compares preference scores with play counts, as the original
-    workflow did; it is not a quality measure.
+    The RMSE compares preference scores with play counts; it is not a quality measure.
+    ``fraction`` below 1 takes a hashed sample first.
     """
-    sample, train, test = _play_sample_split(spark, sf_dir, fraction)
+    sample, train, test = _play_split(spark, sf_dir, fraction)
     n_sampled = F.lit(sample.count()).cast("bigint").alias("n_sampled")
-    if train.limit(1).count() == 0:
+    if train.isEmpty():
         return test.agg(
             n_sampled, F.lit(0).cast("bigint").alias("n_train"), F.count(F.lit(1)).cast("bigint").alias("n_test"),
             F.lit(0).cast("bigint").alias("n_scored"), F.lit(None).cast("double").alias("rmse"),
@@ -301,13 +300,13 @@ def play_counts_holdout(spark: SparkSession, sf_dir: str, fraction: float = 0.00
 
 
 def artist_top3_publish(
-    spark: SparkSession, sf_dir: str, n: int = 3, fraction: float = 0.0001, out_dir: str | None = None
+    spark: SparkSession, sf_dir: str, n: int = 3, fraction: float = 1.0, out_dir: str | None = None
 ) -> DataFrame:
     """Each training listener's n best artists from the music-preset model, written as JSON lines."""
-    _, train, _ = _play_sample_split(spark, sf_dir, fraction)
+    _, train, _ = _play_split(spark, sf_dir, fraction)
     path = output_path(spark, "artist_top3_publish", out_dir)
     schema = "userid bigint, recommendations array<struct<singerid:bigint,rating:float>>"
-    if train.limit(1).count() == 0:
+    if train.isEmpty():
         spark.createDataFrame([], schema).write.mode("errorifexists").json(path)
         return spark.read.schema(schema).json(path)
     model = _fit(train, "user", "artist", "count", MUSIC_PRESET, implicit=True)
@@ -316,61 +315,76 @@ def artist_top3_publish(
     return spark.read.schema(schema).json(path)
 
 
-TUNING_REGS = (0.01, 0.1)
-TUNING_ALPHAS = (40.0, 1.0)
+def _small_ids(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with 32-bit ids, which MLlib needs; a column with larger or negative ones is numbered anew."""
+    for column in columns:
+        if needs_renumbering(rows, column):
+            ids = assign_dense_ids(rows, column, "_idx")
+            rows = rows.join(ids, column).drop(column).withColumnRenamed("_idx", column)
+    return rows.withColumns({column: F.col(column).cast("int") for column in columns})
+
+
+def _als(user: str, item: str, rating: str, preset: dict, **options) -> ALS:
+    return ALS(rank=preset["rank"], maxIter=preset["max_iter"], regParam=preset["reg"], seed=MODEL_SEED, userCol=user, itemCol=item, ratingCol=rating, **options)
 
 
 def play_counts_tuning(
-    spark: SparkSession, sf_dir: str, fraction: float = 0.0001, k: int = 5, out_dir: str | None = None
+    spark: SparkSession, sf_dir: str, fraction: float = 1.0, k: int = 5, out_dir: str | None = None
 ) -> DataFrame:
     """Three-fold cross-validation of implicit ALS over reg x alpha by play-weighted MPR at k.
 
     Folds are md5 buckets of (user, artist); held-out rows are summed per
     pair and scored (unscored pairs rank last). The best point (lowest MPR,
-    ties to the earlier point) is refitted on all rows and saved.
+    ties to the earlier point) is refitted on all train rows and saved.
     """
-    _, train, _ = _play_sample_split(spark, sf_dir, fraction)
+    _, train, _ = _play_split(spark, sf_dir, fraction)
     fold = F.pmod(md5_bucket(FOLD_SEED, "user", "artist"), F.lit(3))
-    rows = train.select("user", "artist", F.col("count").cast("double").alias("plays"), fold.alias("fold"))
-    for col in ("user", "artist"):
-        if needs_renumbering(rows, col):
-            ids = assign_dense_ids(rows, col, "_idx")
-            rows = rows.join(ids, col).drop(col).withColumnRenamed("_idx", col)
-    rows = materialize(
-        rows.select(F.col("user").cast("int").alias("user"), F.col("artist").cast("int").alias("artist"), "plays", "fold")
-    )
-    grid_points = list(itertools.product(TUNING_REGS, TUNING_ALPHAS))
+    rows = materialize(_small_ids(train.select("user", "artist", F.col("count").cast("double").alias("plays"), fold.alias("fold")), "user", "artist"))
+    als = _als("user", "artist", "plays", MUSIC_PRESET, implicitPrefs=True, coldStartStrategy="nan")
+    grid = ParamGridBuilder().addGrid(als.regParam, [0.01, 0.1]).addGrid(als.alpha, [40.0, 1.0]).build()
     evaluator = PercentileRankEvaluator(
         k=k, queryCol="user", labelCol="artist", predictionCol="prediction", weightCol="plays", distinctPairs=True
     )
+    values = cross_validate(rows, als, grid, evaluator)
+    best = best_point(values, evaluator)
+    if best is not None:
+        als.fit(rows, grid[best]).write().save(f"{output_path(spark, 'play_counts_tuning', out_dir)}/best_model")
+    table = [(point[als.regParam], point[als.alpha], value, i == best) for i, (point, value) in enumerate(zip(grid, values))]
+    return spark.createDataFrame(table, "reg double, alpha double, mpr double, best boolean")
+
+
+def movie_model_tuning(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Choose the movie model's rank and regularisation by cross-validation on the train side.
+
+    The best point (lowest mean RMSE over three folds, ties to the earlier point) and the preset are then compared
+    on the held-out 20%, which no choice has seen. The best point is refitted on all ratings and saved.
+    """
+    train, test = _movie_split(spark, sf_dir)
+    fold = F.pmod(md5_bucket(FOLD_SEED, "user", "movie"), F.lit(3))
+    rows = materialize(_small_ids(train.select("user", "movie", "rating", fold.alias("fold")), "user", "movie"))
+    als = _als("user", "movie", "rating", MOVIE_PRESET, coldStartStrategy="drop")
+    grid = ParamGridBuilder().addGrid(als.rank, [10, MOVIE_PRESET["rank"]]).addGrid(als.regParam, [MOVIE_PRESET["reg"], 0.1]).build()
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+    values = cross_validate(rows, als, grid, evaluator)
+    best = best_point(values, evaluator)
+    # A row can be scored if its user and its movie both occur in other folds.
+    elsewhere = lambda column: rows.groupBy(column).agg(F.min("fold").alias("low"), F.max("fold").alias("high")).where("low < high").select(column)
+    n_scored = rows.join(elsewhere("user"), "user", "left_semi").join(elsewhere("movie"), "movie", "left_semi").count()
+
+    def preset(point: dict) -> dict:
+        return MOVIE_PRESET | {"rank": point[als.rank], "reg": point[als.regParam]}
+
+    def test_rmse(point: dict) -> float | None:
+        return holdout_report(train, test, _fit(train, "user", "movie", "rating", preset(point)), "user", "movie", "rating").first()["rmse"]
+
     table = []
-    for reg, alpha in grid_points:
-        fold_scores = []
-        for fold in range(3):
-            fit_rows = rows.where(F.col("fold") != fold)
-            held = rows.where(F.col("fold") == fold)
-            if fit_rows.limit(1).count() == 0 or held.limit(1).count() == 0:
-                continue
-            model = _implicit_als(reg, alpha).fit(fit_rows)
-            value = evaluator.evaluate(model.transform(held))
-            if value == value:
-                fold_scores.append(value)
-        table.append((reg, alpha, sum(fold_scores) / len(fold_scores) if fold_scores else None))
-    scored = [m for _, _, m in table if m is not None]
-    best = next((i for i, (_, _, m) in enumerate(table) if scored and m == min(scored)), -1)
-    if best >= 0 and rows.limit(1).count() > 0:
-        reg, alpha, _ = table[best]
-        path = output_path(spark, "play_counts_tuning", out_dir)
-        _implicit_als(reg, alpha).fit(rows).write().save(f"{path}/best_model")
-    out = [(r, a, m, i == best) for i, (r, a, m) in enumerate(table)]
-    return spark.createDataFrame(out, "reg double, alpha double, mpr double, best boolean")
-
-
-def _implicit_als(reg: float, alpha: float) -> ALS:
-    return ALS(
-        rank=MUSIC_PRESET["rank"], maxIter=MUSIC_PRESET["max_iter"], regParam=reg, alpha=alpha, implicitPrefs=True,
-        seed=MODEL_SEED, userCol="user", itemCol="artist", ratingCol="plays", coldStartStrategy="nan",
-    )
+    for i, (point, value) in enumerate(zip(grid, values)):
+        compared = not train.isEmpty() and (i == best or preset(point) == MOVIE_PRESET)
+        table.append((point[als.rank], point[als.regParam], n_scored, value, i == best, test_rmse(point) if compared else None))
+    if best is not None:
+        final = _fit(train.unionByName(test), "user", "movie", "rating", preset(grid[best]))
+        save_factor_model(final, output_path(spark, "movie_model_tuning", out_dir))
+    return spark.createDataFrame(table, "rank int, reg double, n_scored bigint, cv_rmse double, best boolean, test_rmse double")
 
 
 def customer_part_offers(spark: SparkSession, sf_dir: str, n: int = 5, preset: dict | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from recsmith.functions.text import INTEGER_PATTERN, trim_spaces
 from recsmith.operators.factors import fixed_item_factor, fixed_user_factor
 from recsmith.operators.metrics import percentile_rank_summary, ranking_metrics
 from recsmith.operators.ids import number_in_order
+from recsmith.operators.overlap import most_overlapping
 from recsmith.operators.relational import flag_broken_ids, join_any_of
 from recsmith.plans.common import SAMPLE_SEED, catalog, play_tagged, valid_plays, write_tagged
 from recsmith.session import materialize, output_path
@@ -131,6 +132,14 @@ def artist_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def artist_similar_artists(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The k artists whose listeners overlap most with each artist's own, with catalog names."""
+    heard = valid_plays(spark, sf_dir).where(F.col("count") > 0)
+    similar = most_overlapping(heard, "artist", "user", k).withColumnRenamed("other", "similar")
+    names = numeric_catalog(spark, sf_dir).groupBy(F.col("artist").alias("similar")).agg(F.min("name").alias("similar_name"))
+    return similar.join(names, "similar", "left").select("artist", "rank", "similar", "similar_name", "shared", "score")
+
+
 def stored_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``(userid, items)``: each stored list's singerids in order, nulls removed (null list = empty)."""
     recs = read_table(spark, sf_dir, "artist_recs")

@@ -1,6 +1,6 @@
 WITH ranked_docs AS (
   SELECT HotelInfo, Reviews, coalesce(len(Reviews), 0) AS n,
-         coalesce(array_to_string(list_transform(Reviews, lambda r: coalesce(r.ReviewID, '')), '|'), '') AS ids
+         coalesce(list_transform(Reviews, lambda r: list_filter([r.ReviewID], lambda i: i IS NOT NULL)), []) AS ids  -- a missing id sorts first
   FROM hotel_docs
 ),
 kept AS (

@@ -12,7 +12,8 @@ def duck(sf_dir: str):
     con = duckdb.connect()
     for f in os.listdir(sf_dir):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, f)}')")
+            files = os.path.join(sf_dir, f, "*.parquet" if os.path.isdir(os.path.join(sf_dir, f)) else "").rstrip("/")
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

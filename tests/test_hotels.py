@@ -7,7 +7,7 @@ import os
 import pytest
 
 from recsmith.plans import hotels, reference_sql
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 EXACT = [
     "hotel_docs_flatten", "hotel_docs_dedupe", "author_ids_assign", "author_ids_extend",
@@ -22,3 +22,19 @@ EXACT = [
 def test_matches_reference_sql(spark, data_root, name, folder):
     sf_dir = os.path.join(data_root, folder)
     assert_same(getattr(hotels, name)(spark, sf_dir), sf_dir, reference_sql(name))
+
+
+# Crawls of one hotel, made up for the test, with the review ids of the one that must stay first.
+@pytest.mark.parametrize("crawls", [
+    [["UR12", "x"], ["UR123", "a"]], [[None], [""]], [[None, "z"], ["a", "a"]], [["a", None], ["a", ""], ["a", "b"]], [["b", "b"], ["a"], None], [["é"], ["日"]],
+])
+def test_review_ids_decide_between_equally_full_crawls(spark, tmp_path, crawls):
+    from recsmith.sources.tables import HOTEL_DOCS_SCHEMA
+
+    review = lambda i: (i, None, None, None, None, None, None)
+    rows = [(("7", str(i), None, None), None if ids is None else [review(x) for x in ids]) for i, ids in reversed(list(enumerate(crawls)))]
+    spark.createDataFrame(rows, HOTEL_DOCS_SCHEMA).write.parquet(str(tmp_path / "hotel_docs.parquet"))
+    (kept,) = hotels.hotel_docs_dedupe(spark, str(tmp_path)).collect()
+    assert (kept["Name"], kept["n_reviews"]) == ("0", len(crawls[0]))
+    (want,) = duck(str(tmp_path)).execute(reference_sql("hotel_docs_dedupe")).fetchall()
+    assert want[1] == "0"

@@ -120,7 +120,8 @@ def test_model_store_roundtrip(spark, sf):
 
 
 def test_tuning_picks_one_best(spark, data_root):
-    rows = models.play_counts_tuning(spark, os.path.join(data_root, "sf0.01"), fraction=0.01).collect()
+    rows = models.play_counts_tuning(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert all(0 <= r["mpr"] <= 1 for r in rows) and len({r["mpr"] for r in rows}) > 1
     assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
     best = [r for r in rows if r["best"]][0]
     assert best["mpr"] == min(r["mpr"] for r in rows if r["mpr"] is not None)
@@ -236,7 +237,7 @@ def test_published_lists_obey_their_laws(spark, sf):
     train = con.execute(movies_split_sql()).fetchall()
     assert {r["movie"] for r in users} == {m for _, m in train}
     _check_lists(users, "movie", "user", 10, len({u for u, _ in train}))
-    artists = models.artist_top3_publish(spark, sf, fraction=0.05).collect()
+    artists = models.artist_top3_publish(spark, sf).collect()
     assert artists
     for r in artists:
         recs = r["recommendations"]
@@ -293,9 +294,9 @@ def test_hotel_and_play_holdout_counts_exact(spark, sf):
               FROM ({reference_sql('hotel_docs_to_ratings')}))"""
     ).fetchall()[0]
     assert (h["n_train"], h["n_test"]) == split and h["n_scored"] <= h["n_test"]
-    p = models.play_counts_holdout(spark, sf, fraction=0.05).first()
+    p = models.play_counts_holdout(spark, sf).first()
     sample = con.execute(
-        f"""SELECT count(*) FROM ({reference_sql('play_downsample').replace('bucket < 1', 'bucket < 500')})"""
+        f"""SELECT count(*) FROM ({reference_sql('play_downsample').replace('bucket < 1', 'bucket < 10000')})"""
     ).fetchall()[0][0]
     assert p["n_sampled"] == sample and p["n_train"] + p["n_test"] == sample
 
