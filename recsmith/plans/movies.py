@@ -17,6 +17,7 @@ from recsmith.operators.metrics import regression_metrics
 from recsmith.operators.topk import top_k_by_dot
 from recsmith.plans.common import SPLIT_SEED, TRAIN_BUCKETS, loose_ratings, rating_tagged, strict_ratings, write_tagged
 from recsmith.session import materialize, output_path, write_parquet
+from recsmith.sources.documents import merged_schema, path_types
 from recsmith.sources.tables import read_table
 
 REG = 0.01
@@ -415,11 +416,23 @@ def movie_catalog_load(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     return spark.table(CATALOG_VIEW)
 
 
+def movie_feed_schema(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which fields and types the movie feed really holds, counted in all documents.
+
+    Writes the report, and beside it, as JSON in a text file, a schema that fits every readable document.
+    """
+    lines = read_table(spark, sf_dir, "movie_docs")
+    path = output_path(spark, "movie_feed_schema", out_dir)
+    schema = merged_schema(lines)
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/schema")
+    return write_parquet(path_types(lines), f"{path}/report")
+
+
 __all__ = [
     "rating_lines_strict", "rating_lines_loose", "latest_ratings_upsert", "rating_split_assign",
     "centred_binary_ratings", "movie_rating_summary", "user_relevant_items", "rating_year_distribution",
     "approx_movie_rating_quantiles", "fixed_factor_predictions", "regression_metrics_fixed",
     "item_factor_solve", "user_fold_in", "reconstruction_rmse", "als_iteration_trace",
     "fixed_factor_top_items", "fixed_factor_top_users", "cold_start_policies", "rating_curve_pairs",
-    "rating_curve_area", "movie_popularity", "movie_rating_trend", "movie_catalog_load",
+    "rating_curve_area", "movie_popularity", "movie_rating_trend", "movie_catalog_load", "movie_feed_schema",
 ]
