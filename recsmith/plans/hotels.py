@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recsmith.functions.keys import parse_day_date, parse_month_date
@@ -298,6 +298,28 @@ def hotel_aspect_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def hotel_profile_publish(spark: SparkSession, sf_dir: str, newest: int = 5, out_dir: str | None = None) -> DataFrame:
+    """One profile per hotel, written as JSON lines: name, review count, a map of aspect scores, the newest reviews.
+
+    Hotels come from the crawled documents and the review dump; reviews of both count. Aspects without a score are
+    not in the map. ``latest`` holds dated reviews of the dump, the newest first.
+    """
+    crawled = kept_review_fields(docs(spark, sf_dir), {}).select(hotel_number("HotelID").alias("hotel"), F.col("n_reviews").alias("n"))
+    dump = load_reviews(read_table(spark, sf_dir, "hotel_reviews")).select(F.col("offering_id").alias("hotel"), "id", F.col("review_date").alias("date"), "title")
+    counts = crawled.union(dump.groupBy("hotel").agg(F.count("*").alias("n"))).where("hotel is not null").groupBy("hotel").agg(F.sum("n").alias("n_reviews"))
+    names = docs(spark, sf_dir).groupBy(hotel_number("HotelInfo.HotelID").alias("hotel")).agg(F.min("HotelInfo.Name").alias("name"))
+    scores = hotel_aspect_scores(spark, sf_dir).groupBy("hotel").agg(F.map_from_entries(F.collect_list(F.struct("aspect", "mean_score"))).alias("scores"))
+    in_time = Window.partitionBy("hotel").orderBy(F.desc("date"), F.desc("id"))
+    last = dump.where("date is not null").withColumn("rank", F.row_number().over(in_time)).where(F.col("rank") <= newest)
+    lists = last.groupBy("hotel").agg(F.array_sort(F.collect_list(F.struct("rank", "id", "date", "title"))).alias("latest"))
+    latest = F.transform(F.coalesce("latest", F.array()), lambda r: F.struct(r["id"].alias("id"), r["date"].alias("date"), r["title"].alias("title")))
+    joined = counts.join(names, "hotel", "left").join(scores, "hotel", "left").join(lists, "hotel", "left")
+    profiles = joined.select("hotel", "name", "n_reviews", F.coalesce("scores", F.create_map().cast("map<string,double>")).alias("scores"), latest.alias("latest"))
+    path = output_path(spark, "hotel_profile_publish", out_dir)
+    profiles.write.mode("errorifexists").json(path)
+    return spark.read.schema(profiles.schema).json(path)
+
+
 def load_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review id (copies are identical) with author fields flattened and dates parsed."""
     once = reviews.dropDuplicates(["id"])

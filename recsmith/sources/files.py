@@ -3,23 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-# A separator that never occurs in line-oriented text, so the CSV reader keeps each line whole.
-_NO_SEPARATOR = "\u0001"
+from pyspark.sql import functions as F
 
 
 def scan_text_charset(spark: SparkSession, path: str, charset: str = "ISO-8859-1") -> DataFrame:
-    """One row per line of text files in a named charset (``value``).
-
-    The text source always decodes UTF-8; the CSV source honours
-    ``encoding``, so it reads each whole line as one unquoted field.
-    """
-    return (
-        spark.read.option("encoding", charset)
-        .option("sep", _NO_SEPARATOR)
-        .option("quote", "")
-        .option("escape", "")
-        .option("header", "false")
-        .schema("value string")
-        .csv(path)
-    )
+    """One row per line of text files in a single-byte charset (``value``), blank lines included."""
+    return spark.read.text(path).select(F.decode(F.col("value").cast("binary"), charset).alias("value"))

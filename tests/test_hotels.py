@@ -38,3 +38,28 @@ def test_review_ids_decide_between_equally_full_crawls(spark, tmp_path, crawls):
     assert (kept["Name"], kept["n_reviews"]) == ("0", len(crawls[0]))
     (want,) = duck(str(tmp_path)).execute(reference_sql("hotel_docs_dedupe")).fetchall()
     assert want[1] == "0"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hotel_profiles(spark, data_root, folder, tmp_path):
+    sf_dir = os.path.join(data_root, folder)
+    got = {r["hotel"]: r for r in hotels.hotel_profile_publish(spark, sf_dir, out_dir=str(tmp_path / "profiles")).collect()}
+    scores, latest, counts, names = {}, {}, {}, {}
+    for r in hotels.hotel_aspect_scores(spark, sf_dir).collect():
+        scores.setdefault(r["hotel"], {})[r["aspect"]] = pytest.approx(r["mean_score"])
+    for r in hotels.load_reviews(spark.read.parquet(f"{sf_dir}/hotel_reviews.parquet")).select("offering_id", "review_date", "id", "title").collect():
+        counts[r[0]] = counts.get(r[0], 0) + 1
+        if r["review_date"]:
+            latest.setdefault(r[0], []).append(tuple(r)[1:])
+    for r in hotels.hotel_docs_dedupe(spark, sf_dir).collect():
+        if (r["HotelID"] or "").isascii() and (r["HotelID"] or "").isdigit():
+            counts[int(r["HotelID"])] = counts.get(int(r["HotelID"]), 0) + r["n_reviews"]
+    for r in spark.read.parquet(f"{sf_dir}/hotel_docs.parquet").select("HotelInfo.*").collect():
+        if r["Name"] is not None and (r["HotelID"] or "").isdigit():
+            names[int(r["HotelID"])] = min(r["Name"], names.get(int(r["HotelID"]), r["Name"]))
+    counts.pop(None, None)
+    assert {h: r["n_reviews"] for h, r in got.items()} == counts
+    for hotel, r in got.items():
+        newest = sorted(latest.get(hotel, []), key=lambda x: x[:2], reverse=True)[:5]
+        assert [(x["date"], x["id"], x["title"]) for x in r["latest"]] == newest
+        assert r["name"] == names.get(hotel) and r["scores"] == scores.get(hotel, {})

@@ -278,9 +278,9 @@ def test_map_rows_runs_python_per_batch(spark):
 def test_charset_lines_round_trip(spark, tmp_path):
     path = tmp_path / "latin1.txt"
     # Made-up catalog lines in ISO-8859-1.
-    path.write_bytes("1\tCafé\n2\tNaïve\n".encode("iso-8859-1"))
+    path.write_bytes("1\tCafé\n\n2\tNaïve\n \n".encode("iso-8859-1"))
     got = [r["value"] for r in scan_text_charset(spark, str(path)).collect()]
-    assert got == ["1\tCafé", "2\tNaïve"]
+    assert got == ["1\tCafé", "", "2\tNaïve", " "]
 
 
 def test_empty_inputs_give_null_metrics_and_zero_counts(spark, tmp_path):
