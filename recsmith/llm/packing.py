@@ -9,15 +9,14 @@ a group leaves at most about one sequence half empty.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,53 +26,29 @@ from recsmith.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 50_000  # mean number of pieces that one task packs
-CACHED_WORDS = 1 << 18  # about 60 MB in each task
-BLOCK_CHARS = 1 << 20  # texts are encoded together up to about this length
 PLACED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-# Unicode white space. Byte-level pre-tokenizers always split before a run of it, so words can be encoded one by one.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-
-
-class WordEncoder:
-    """A tokenizer that looks up the words it has met before."""
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [WORD.findall(text) for text in texts]
-        words = set().union(*split)
-        new = list(words.difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(words)
-        for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = array("I", code.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, text)) for text in split]
+# How byte-level tokenizers split a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, as reading the tokenizer takes a while."""
-    return WordEncoder(tokenizer_json)
-
+def byte_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """A byte-level BPE file as an encoder that gives the same ids many times faster, one for all tasks of a Python worker.
 
-def text_blocks(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, some at a time, so that a block is either short or ends with a very long text."""
-    block, chars = [], 0
-    for text in texts:
-        block.append(text.as_py() or "")
-        chars += len(block[-1])
-        if chars > BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
-    yield block
+    It needs a file whose ids are in the order of its merges, as GPT-2's are.
+    """
+    source = json.loads(tokenizer_json)
+    split, model = source["pre_tokenizer"], source["model"]
+    # Each byte is written as a character: printable ones as themselves, the others as U+0100 and the following.
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in printed]
+    byte = {chr(b): b for b in printed} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+    added = {token["content"]: token["id"] for token in source["added_tokens"]}
+    ranks = {bytes(byte[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in added}
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if source["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"] or merged != sorted(merged):
+        raise ValueError("not a plain byte-level BPE file")
+    return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
@@ -84,12 +59,9 @@ def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, end = shared_encoder(tokenizer_json), np.uint32(end_id).tobytes()
-        for texts in batches:
-            codes = (code for block in text_blocks(texts) for code in encoder.encode(block))
-            yield pa.array([code + end for code in codes], pa.binary())
-        encoder.known = {}  # the worker lives on
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder, end = byte_encoder(tokenizer_json), np.uint32(end_id).tobytes()
+        return pa.array([encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end for text in texts], pa.binary())
 
     return encode(text)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recsmith.llm.rows import fields, row
 from recsmith.sources.tables import read_table
 
 KEY_SETTING = "spark.recsmith.pseudonyms.key"
@@ -132,15 +133,16 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     right check digit, and full numeric dates from 1900 to 2100. A null text stays null and has none replaced.
     A column named like ``count_col`` is replaced; all others stay.
     """
-    text = F.col(text_col)
+    text = F.col("text")
     fitting = lambda use: F.when(text.contains("@"), use(ANY)).otherwise(use(NUMBERS))
-    found = docs.withColumn("_found", fitting(lambda p: F.regexp_extract_all(text, F.lit(p), F.lit(0))))
-    named = found.withColumn("_new", F.transform("_found", lambda m: pseudonym(m, key)))
-    pieces = F.zip_with(fitting(lambda p: F.split(text, p, -1)), "_new", lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda old, new: old != new), lambda differs: differs))
-    none = F.coalesce(F.size("_found"), F.lit(0)) <= 0
-    done = named.withColumns({text_col: F.when(none, text).otherwise(F.array_join(pieces, "")), count_col: F.when(none, 0).otherwise(changed)})
-    return done.drop("_found", "_new")
+    found = docs.select(row(), F.col(text_col).alias("text")).withColumn("found", fitting(lambda p: F.regexp_extract_all(text, F.lit(p), F.lit(0))))
+    named = found.withColumn("new", F.transform("found", lambda m: pseudonym(m, key)))
+    pieces = F.zip_with(fitting(lambda p: F.split(text, p, -1)), "new", lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
+    changed = F.size(F.filter(F.zip_with("found", "new", lambda old, new: old != new), lambda differs: differs))
+    none = F.coalesce(F.size("found"), F.lit(0)) <= 0
+    done = named.withColumns({"text": F.when(none, text).otherwise(F.array_join(pieces, "")), "count": F.when(none, 0).otherwise(changed)})
+    own = dict(zip([c for c in docs.columns if c.lower() != count_col.lower()], fields(docs, count_col)))
+    return done.select(*[F.col("text").alias(text_col) if name == text_col else value for name, value in own.items()], F.col("count").alias(count_col))
 
 
 def session_key(spark: SparkSession) -> str:

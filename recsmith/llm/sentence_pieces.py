@@ -15,16 +15,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from recsmith.llm.packing import text_blocks
 from recsmith.sources.tables import read_table
 
 MARK = "▁"  # stands for a space, and precedes every text
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 CACHED_WORDS = 1 << 18  # and as many pairs of pieces: about 120 MB in each task
+BLOCK_CHARS = 1 << 22  # texts are encoded together up to about this length
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
 UNIGRAM = 1  # kind of model
 UNKNOWN_PENALTY = 10.0
@@ -49,13 +50,18 @@ class Pieces:
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}  # the length of the longest piece that ends in the same three characters
+        for piece in self.ids:
+            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
         self.missing = min(self.scores.values()) - UNKNOWN_PENALTY
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("a piece spans two words")
-        self.texts = [b"" if p.type not in (NORMAL, UNKNOWN, BYTE) else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
-        self.texts[self.unknown] = " ⁇ ".encode()
+        texts = [b"" if p.type not in (NORMAL, UNKNOWN, BYTE) else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
+        texts[self.unknown] = " ⁇ ".encode()
         for value, i in self.bytes.items():
-            self.texts[i] = bytes([value])
+            texts[i] = bytes([value])
+        self.texts = pa.array(texts, pa.binary())
+        self.codes = {piece: array("I", [i]).tobytes() for piece, i in self.ids.items()}
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -73,26 +79,21 @@ class Pieces:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         found, before = {}, ""
         extend = self._extend_best if self.unigram else self._extend_merged
-        lasts, totals = [""], [0.0]  # the forward state of each prefix: its best last piece, and the path's score
+        # The forward state of each prefix: its best last piece, the path's score, and the ids on the path.
+        lasts, totals, paths = [""], [0.0], [b""]
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, before):
                 if a != b:
                     break
                 shared += 1
-            del lasts[shared + 1 :], totals[shared + 1 :]
-            extend(word, lasts, totals)
-            ids, end = [], len(word)
-            while end:
-                piece = lasts[end]
-                ids += (self.ids[piece],) if piece in self.ids else self._spelled(piece)
-                end -= len(piece)
-            ids.reverse()
-            found[word] = array("I", ids).tobytes()
+            del lasts[shared + 1 :], totals[shared + 1 :], paths[shared + 1 :]
+            extend(word, lasts, totals, paths)
+            found[word] = paths[-1]
             before = word
         return found
 
-    def _extend_best(self, word: str, lasts: list[str], totals: list[float]) -> None:
+    def _extend_best(self, word: str, lasts: list[str], totals: list[float], paths: list[bytes]) -> None:
         """Add the states of the prefixes of ``word`` that have none yet, for a unigram model."""
         for end in range(len(lasts), len(word) + 1):
             score, piece = totals[end - 1] + self.scores.get(word[end - 1], self.missing), word[end - 1]
@@ -102,18 +103,22 @@ class Pieces:
                     score, piece = totals[start] + self.scores[longer], longer
             lasts.append(piece)
             totals.append(score)
+            paths.append(paths[end - len(piece)] + (self.codes.get(piece) or self._spelled(piece)))
 
-    def _extend_merged(self, word: str, lasts: list[str], totals: list[float]) -> None:
+    def _extend_merged(self, word: str, lasts: list[str], totals: list[float], paths: list[bytes]) -> None:
         """The same for a pair-merging model, whose paths need no scores."""
-        ids, apart, longest = self.ids, self.apart, self.longest
+        codes, apart, reach = self.codes, self.apart, self.reach
         for end in range(len(lasts), len(word) + 1):
+            longest = reach.get(word[end - 3 : end], 2) if end > 3 else end
             for start in range(end - longest if end > longest else 0, end):
                 piece = word[start:end]
-                if piece in ids or start == end - 1:
+                code = codes.get(piece)
+                if code or start == end - 1:
                     pair = (lasts[start], piece)
                     stays = apart.get(pair)
                     if stays or stays is None and self._stay_apart(pair):
                         lasts.append(piece)
+                        paths.append(paths[start] + (code or self._spelled(piece)))
                         break
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
@@ -132,13 +137,19 @@ class Pieces:
             at = min(options)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _spelled(self, character: str) -> list[int]:
-        """The ids of a character without a piece of its own, last byte first."""
-        return [self.bytes[b] for b in reversed(character.encode())] if self.bytes else [self.unknown]
+    def _spelled(self, character: str) -> bytes:
+        """The ids of a character without a piece of its own."""
+        ids = [self.bytes[b] for b in character.encode()] if self.bytes else [self.unknown]
+        return array("I", ids).tobytes()
 
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids. Bytes that are no character are replaced; null gives null."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.texts.take(ids.values), mask=ids.is_null()), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([t if t is None else t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+        return pc.replace_substring_regex(texts, r"\A ", "")
 
 
 @lru_cache(maxsize=1)
@@ -147,6 +158,18 @@ def shared_pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def text_blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, some at a time, so that a block is either short or ends with a very long text."""
+    block, chars = [], 0
+    for text in texts:
+        block.append(text.as_py() or "")
+        chars += len(block[-1])
+        if chars > BLOCK_CHARS:
+            yield block
+            block, chars = [], 0
+    yield block
+
+
 def encode(text: Column, model: bytes) -> Column:
     """The ids of a text as ``array<int>``, without start and end marks; none for an empty text or null."""
 
@@ -169,7 +192,7 @@ def decode(ids: Column, model: bytes) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = shared_pieces(model)
         for batch in batches:
-            yield pa.array([pieces.decode(i.values.to_numpy(zero_copy_only=False)) if i.is_valid else None for i in batch], pa.string())
+            yield pieces.decode(batch)
 
     return texts(ids)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recsmith.llm.components import connected_components
 from recsmith.llm.gray_index import near_links
+from recsmith.llm.rows import fields, row
 from recsmith.session import output_path, write_parquet
 from recsmith.sources.tables import read_table
 
@@ -74,9 +75,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     groups = near_duplicates(docs, shingle_words, max_bits)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("group", _key(F.col("doc_id")).alias("_id"), "fingerprint")
     keep = first.groupBy("group").agg(F.min(F.struct("_id", "fingerprint")).alias("kept")).select("kept._id", F.col("kept.fingerprint").alias("_print"))
-    tagged = docs.withColumns({"_id": _key(F.col("doc_id")), "_print": _digits(simhash(F.col("text"), shingle_words))})
+    tagged = docs.select(row(), _key(F.col("doc_id")).alias("_id"), _digits(simhash(F.col("text"), shingle_words)).alias("_print"))
     # Both steps need the same partitioning, so texts are shuffled once.
-    return tagged.join(keep, ["_id", "_print"], "left_semi").dropDuplicates(["_id", "_print"]).select(*docs.columns)
+    return tagged.join(keep, ["_id", "_print"], "left_semi").dropDuplicates(["_id", "_print"]).select(*fields(docs))
 
 
 def _key(doc_id: Column) -> Column:

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recsmith.llm.rows import fields, row
 from recsmith.sources.tables import read_table
 
 WINDOW = 50
@@ -47,8 +48,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     document without an id counts as the last one, and rows with the same id never repeat each other. Other
     columns stay; columns named like the new ones are replaced.
     """
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)), "_print": F.xxhash64("text")})
-    texts = keyed.select(F.col("_id").alias("id"), F.col("_print").alias("print"), F.col("text").cast("binary").alias("text"))
+    keyed = docs.select(row(), F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.xxhash64("text").alias("_print"))
+    texts = keyed.select(F.col("_id").alias("id"), F.col("_print").alias("print"), F.col("row.text").cast("binary").alias("text"))
     runs = texts.mapInArrow(lambda batches: _minimiser_runs(batches, window), "minimiser long, id long, print long, start long, windows long")
     shared = runs.groupBy("minimiser").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.ceil(F.count("*") / BUCKET_ROWS).alias("salts"))
     wanted = runs.join(shared.where("low < high").select("minimiser", "salts"), "minimiser")
@@ -60,8 +61,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     far = left.withColumn("low", F.min("id").over(Window.partitionBy("packed"))).where("id > low")
     cuts = near.union(far.select("id", "print", "start", F.col("start") + window)).groupBy("id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("_cuts"))
     joined = keyed.join(cuts.withColumnsRenamed({"id": "_id", "print": "_print"}), ["_id", "_print"], "left")
-    rest = [c for c in docs.columns if c not in ("kept", "n_words", "n_removed")]
-    return joined.select(*rest, _cut(F.col("text").cast("binary"), F.col("_cuts")).alias("_rest")).select(*rest, "_rest.*")
+    return joined.select("row", _cut(F.col("row.text").cast("binary"), F.col("_cuts")).alias("_rest")).select(*fields(docs, "kept", "n_words", "n_removed"), "_rest.*")
 
 
 def _minimiser_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ def _pack(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
     """Each run's words as one string, with the bucket that it travels to."""
     for batch in batches:
         out = []
-        for key, mark, text, runs in zip(batch["_id"].to_pylist(), batch["_print"].to_pylist(), batch["text"].cast(pa.binary()), batch["_runs"]):
+        for key, mark, text, runs in zip(batch["_id"].to_pylist(), batch["_print"].to_pylist(), batch["row"].field("text").cast(pa.binary()), batch["_runs"]):
             words = text.as_py().split()
             salt = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True))
             for run in runs.as_py():

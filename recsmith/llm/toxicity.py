@@ -18,6 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recsmith.llm.rows import fields, row
 from recsmith.session import output_path, write_parquet
 from recsmith.sources.tables import read_table
 
@@ -116,9 +117,9 @@ class ToxicityModel:
         """``docs`` with ``score_col``; a column of that name is replaced. Null texts are scored like empty ones."""
         if self.trees is None:
             return docs.withColumn(score_col, F.lit(self.base_rate))
-        ready = docs.withColumn("_features", array_to_vector(toxicity_features(F.col(text_col), self.stems)))
+        ready = docs.select(row(), array_to_vector(toxicity_features(F.col(text_col), self.stems)).alias("_features"))
         scored = self.calibration.transform(_leaning(self.trees, ready))
-        return scored.withColumn(score_col, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_calibrated"))).drop("_features", "_leaning", "_calibrated")
+        return scored.select(*fields(docs, score_col), F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_calibrated")).alias(score_col))
 
 
 def _leaning(trees, featured: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recsmith.llm.rows import fields, row
 from recsmith.session import output_path, write_parquet
 from recsmith.sources.tables import read_table
 
@@ -45,25 +46,29 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     from, all others are allowed. Columns named like the new ones are replaced.
     """
     host, path = host_and_path(F.col("url"))
-    placed = pages.withColumns({"host": host, "path": path})
+    placed = pages.select(row(), host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("url"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
-    ruled = placed.withColumns({"rule": rule, "_ruled": verdict, "_url": F.coalesce("url", F.lit(""))})
-    urls = ruled.groupBy(F.col("_url").alias("_text")).agg(F.first("_ruled").alias("_kind"))
+    ruled = placed.withColumns({"rule": rule, "ruled": verdict, "key": F.md5("url")})
+    urls = ruled.groupBy("key").agg(F.first("url").alias("text"), F.first("ruled").alias("kind"))
     scores = write_parquet(score_urls(urls), output_path(pages.sparkSession, "url-scores"))
     cut = middle(scores)
-    joined = ruled.drop("score", "verdict").join(scores.select("_text", F.col("_score").alias("score")), F.col("_url") == F.col("_text"))
+    joined = ruled.join(scores.select("key", "score"), "key")
     learnt = F.when(F.col("score") >= cut, "allow").otherwise("block") if cut is not None else F.lit("allow")
-    return joined.withColumn("verdict", F.coalesce("_ruled", learnt)).drop("_ruled", "_url", "_text")
+    return joined.select(*fields(pages, "host", "path", "rule", "score", "verdict"), "host", "path", "rule", "score", F.coalesce("ruled", learnt).alias("verdict"))
 
 
 def score_urls(urls: DataFrame) -> DataFrame:
-    """Mean log-likelihood ratio of each different ``_text``; those whose ``_kind`` is allow or block are learnt from."""
-    padded = F.concat(F.lit(" " * ORDER), F.lower("_text"), F.lit("\n"))
+    """``(key, kind, score)``: the mean log-likelihood ratio of each row of ``(key, text, kind)``.
+
+    Texts whose ``kind`` is allow or block are learnt from. Only the short key travels with each character.
+    """
+    padded = F.concat(F.lit(" " * ORDER), F.lower("text"), F.lit("\n"))
     grams = F.transform(F.sequence(F.lit(1), F.char_length(padded) - ORDER), lambda i: F.substring(padded, i, F.lit(ORDER + 1)))
-    spread = urls.select("_text", "_kind", F.explode(grams).alias("gram"))
-    count = lambda kind: F.count(F.when(F.col("_kind") == kind, 1)).alias(kind)
+    spread = urls.select(F.unhex("key").alias("id"), "kind", F.explode(grams).alias("gram"))
+    count = lambda kind: F.count(F.when(F.col("kind") == kind, 1)).alias(kind)
     ratios = likelihood_ratios(spread.groupBy("gram").agg(count("allow"), count("block")))
-    return spread.join(ratios, "gram").groupBy("_text").agg(F.first("_kind").alias("_kind"), F.avg("ratio").alias("_score"))
+    scored = spread.join(ratios, "gram").groupBy("id").agg(F.first("kind").alias("kind"), F.avg("ratio").alias("score"))
+    return scored.select(F.lower(F.hex("id")).alias("key"), "kind", "score")
 
 
 def likelihood_ratios(counts: DataFrame) -> DataFrame:
@@ -71,8 +76,12 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
     sizes = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1)))
     ends = counts.withColumn("size", sizes).withColumn("end", F.expr("right(gram, size)")).withColumn("context", F.expr("left(end, size - 1)"))
     totals = lambda key, a, b: ends.groupBy("size", key).agg(F.sum("allow").alias(a), F.sum("block").alias(b))
-    known = ends.select("gram", "size", "end", "context").join(totals("end", "a", "b"), ["size", "end"]).join(totals("context", "all_a", "all_b"), ["size", "context"])
-    steps = known.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("size", "a", "b", "all_a", "all_b"))).alias("steps"))
+    # Every gram needs the total of the empty context, which is a single row and so is sent to all tasks.
+    contexts, everything = totals("context", "all_a", "all_b"), F.col("size") == 1
+    known = ends.select("gram", "size", "end", "context").join(totals("end", "a", "b"), ["size", "end"])
+    longer = known.where(~everything).join(contexts.where(~everything), ["size", "context"])
+    single = known.where(everything).join(F.broadcast(contexts.where(everything)), ["size", "context"])
+    steps = longer.unionByName(single).groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("size", "a", "b", "all_a", "all_b"))).alias("steps"))
     smooth = lambda p, n, total: (n + SMOOTHING * p) / (total + SMOOTHING)
     start = F.struct(F.lit(1 / CHARACTERS).alias("a"), F.lit(1 / CHARACTERS).alias("b"))
     longer = lambda p, s: F.struct(smooth(p["a"], s["a"], s["all_a"]).alias("a"), smooth(p["b"], s["b"], s["all_b"]).alias("b"))
@@ -81,7 +90,7 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
 
 def middle(scores: DataFrame) -> float | None:
     """The score as many standard deviations above the rejected URLs' mean as below the accepted ones'."""
-    found = {r["_kind"]: r for r in scores.where("_kind is not null").groupBy("_kind").agg(F.avg("_score").alias("mean"), F.stddev_pop("_score").alias("spread")).collect()}
+    found = {r["kind"]: r for r in scores.where("kind is not null").groupBy("kind").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     if len(found) < 2:
         return None
     good, bad = found["allow"], found["block"]

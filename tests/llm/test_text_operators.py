@@ -262,3 +262,29 @@ def test_empty_tables(spark, docs):
     assert packing.packed_sequences(none, packing.read_tokenizer()).count() == pseudonyms.pseudonymise(none, "k").count() == 0
     assert urls.judge_urls(none.select("doc_id", F.col("text").alias("url"))).count() == 0 and languages.fit_languages(none.withColumn("lang", F.lit("x"))) is None
     assert vector_search.top_products(none.select(F.col("doc_id").alias("vec_id"), F.array("doc_id").alias("vector")), F.lit(True)).count() == 0
+
+
+CLASHING = ["_id", "_print", "_runs", "_cuts", "_rest", "row", "key", "kind", "found", "new", "count", "ruled", "id", "print", "_raw", "_features", "_leaning", "_calibrated", "_probability", "_predicted", "group", "fingerprint"]
+
+
+def test_no_column_of_the_caller_is_lost_or_changed(spark):
+    schema = "doc_id long, text string, url string, " + ", ".join(f"`{c}` string" for c in CLASHING)
+    texts = ["you idiot " * 5 + text(1, 60), "mail a@b.example " + text(1, 60), text(2, 80), "fine " * 9, None, ""]
+    table = spark.createDataFrame([(i, t, f"http://x{i}.net/", *[f"{c}{i}" for c in CLASHING]) for i, t in enumerate(texts)], schema)
+    labels = [(f"you idiot number {i}" if i % 2 else f"kind words {i}", i % 2) for i in range(60)]
+    results = {
+        "simhash": simhash.keep_one_of_each(table), "substrings": substrings.without_repeats(table), "urls": urls.judge_urls(table), "pseudonyms": pseudonyms.pseudonymise(table, "k"),
+        "toxicity": toxicity.fit_toxicity(spark.createDataFrame(labels, "text string, toxic int")).score(table),
+    }
+    for name, result in results.items():
+        assert set(table.columns) <= set(result.columns), name
+        for r in result.collect():
+            assert [r[c] for c in CLASHING] == [f"{c}{r['doc_id']}" for c in CLASHING], name
+
+
+@pytest.mark.parametrize("odd", [
+    "a<|endoftext|>b", "  <|endoftext|>  x", "日本語 한국어", "a\u3000b\xa0 c", "t\t\t x \n\n\n y", "é" * 50, "x" * 50_000, " " * 5000 + "a", "I'll we've 'S", "👩‍👩‍👧 🇩🇪", "\x1c a\x85b", "١٢٣ ½", "",
+])
+def test_byte_encoder_equals_the_tokenizer(odd):
+    source = packing.read_tokenizer()
+    assert packing.byte_encoder(source).encode(odd, allowed_special="all") == Tokenizer.from_str(source).encode(odd, add_special_tokens=False).ids
