@@ -8,6 +8,8 @@ different values different ones, and the text around them stays as it is.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,8 +148,12 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on, from the session's settings; set one of your own."""
-    return spark.conf.get(KEY_SETTING, "not secret")
+    """The secret that pseudonyms depend on, from the session's settings.
+
+    Without one, each call makes a random key: equal values then stay linked within one run, but not between runs,
+    and nobody can undo the pseudonyms.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
