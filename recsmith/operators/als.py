@@ -3,13 +3,8 @@
 MLlib's ALS gathers all ratings of one item into one task every half-step,
 so an item holding a tenth of all ratings makes one task do a tenth of the
 work. Here each half-step joins the ratings to the other side's factors and
-sums every entity's normal equations with ``Summarizer`` - a partial
-aggregation, so a hot entity ships one small row per map task - and then
-solves all entities' small systems in NumPy, an Arrow batch at a time.
-
-Each Arrow batch of joined rows is first reduced to one partial sum per
-entity in NumPy, so the rank x rank outer products never run as per-row
-expressions.
+sums every entity's normal equations batch by batch, so a hot entity ships
+few small rows per map task, and then solves all entities' small systems in NumPy, an Arrow batch at a time.
 
 The equations are the usual ones (regularisation scaled by the entity's
 count of positive observations, as MLlib does):
@@ -25,11 +20,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recsmith.operators.equations import normal_equations
 from recsmith.operators.factors import FactorModel
 from recsmith.session import materialize
 
@@ -76,35 +72,13 @@ def half_step(
     src = src.select(F.col("id").alias(src_key), F.col("features").alias("_v"))
     if broadcast_src:
         src = F.broadcast(src)
-    joined = ratings.join(src, src_key).select(F.col(dst_key).alias("_e"), "_v", F.col("r").cast("double").alias("r"))
-
-    def partial_sums(batches):
-        # Sum each entity's rows within an Arrow batch in NumPy; Spark then adds the partials.
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            r = pdf["r"].to_numpy(dtype=np.float64)
-            v = np.stack(pdf["_v"].to_numpy()).astype(np.float64)
-            if implicit:
-                wg, wb, wc = alpha * np.abs(r), np.where(r > 0, 1.0 + alpha * r, 0.0), (r > 0).astype(np.float64)
-            else:
-                wg, wb, wc = np.ones_like(r), r, np.ones_like(r)
-            keys, inv = np.unique(pdf["_e"].to_numpy(), return_inverse=True)
-            order = np.argsort(inv, kind="stable")
-            starts = np.searchsorted(inv[order], np.arange(len(keys)))
-            vo = v[order]
-            g = np.add.reduceat((wg[order][:, None, None] * vo[:, :, None] * vo[:, None, :]).reshape(len(r), -1), starts)
-            bsum = np.add.reduceat(wb[order][:, None] * vo, starts)
-            n = np.add.reduceat(wc[order], starts)
-            yield pd.DataFrame({"_e": keys, "_n": n.astype(np.int64), "_g": list(g), "_b": list(bsum)})
-
-    partial = joined.mapInPandas(partial_sums, schema="_e bigint, _n bigint, _g array<double>, _b array<double>")
-    sums = partial.groupBy("_e").agg(
-        F.sum("_n").alias("_n"),
-        Summarizer.sum(array_to_vector(F.col("_g"))).alias("_g"),
-        Summarizer.sum(array_to_vector(F.col("_b"))).alias("_b"),
-    )
-    staged = sums.select("_e", "_n", vector_to_array("_g").alias("_g"), vector_to_array("_b").alias("_b"))
+    r = F.col("r").cast("double")
+    joined = ratings.join(src, src_key)
+    if implicit:
+        liked = r > 0
+        staged = normal_equations(joined, dst_key, "_v", F.when(liked, 1 + alpha * r).otherwise(0.0), alpha * F.abs(r), liked)
+    else:
+        staged = normal_equations(joined, dst_key, "_v", r)
     base = _gram_total(src.select(F.col("_v").alias("features"))) if implicit else None
 
     def solve(batches):
@@ -112,14 +86,14 @@ def half_step(
         yty = np.zeros((rank, rank)) if base is None else base.reshape(rank, rank)
         for pdf in batches:
             if pdf.empty:
-                yield pd.DataFrame({"id": pdf["_e"], "features": pdf["_b"]})
+                yield pd.DataFrame({"id": pdf[dst_key], "features": pdf["rhs"]})
                 continue
-            b = np.stack(pdf["_b"].to_numpy())
-            g = np.stack(pdf["_g"].to_numpy()).reshape(-1, rank, rank)
-            n = pdf["_n"].to_numpy(dtype=np.float64)
+            b = np.stack(pdf["rhs"].to_numpy())
+            g = np.stack(pdf["gram"].to_numpy()).reshape(-1, rank, rank)
+            n = pdf["n"].to_numpy(dtype=np.float64)
             a = yty[None, :, :] + g + reg * n[:, None, None] * eye[None, :, :]
             x = np.linalg.solve(a, b[:, :, None])[:, :, 0].astype(np.float32)
-            yield pd.DataFrame({"id": pdf["_e"], "features": list(x)})
+            yield pd.DataFrame({"id": pdf[dst_key], "features": list(x)})
 
     return staged.mapInPandas(solve, schema="id bigint, features array<float>")
 

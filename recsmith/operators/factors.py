@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recsmith.operators.equations import normal_equations
 from recsmith.operators.ids import assign_dense_ids
 from recsmith.session import materialize
 
@@ -81,43 +84,22 @@ def solve_factors(rows: DataFrame, entity: str, features: str, rating: str, reg:
     """Per entity, solve (S + reg * n * I) x = b at any rank.
 
     ``rows`` holds one observation per row: the entity, the other side's
-    factor (an array) and the rating. The Gram matrix S = sum v v^T and
-    b = sum r v are summed per entity with ``Summarizer`` (partially
-    aggregated before the shuffle, so a hot entity costs one row per map
-    task), then every entity's small system is solved in NumPy, a whole
-    Arrow batch of entities at a time. Returns ``(entity, n, features)``.
+    factor (an array) and the rating. S = sum v v^T and b = sum r v are summed
+    inside the tasks before the shuffle, then every entity's small system is
+    solved in NumPy, an Arrow batch of entities at a time. Returns
+    ``(entity, n, features)``.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    v = F.col(features).cast("array<double>")
-    outer = F.flatten(F.transform(v, lambda x: F.transform(v, lambda y: x * y)))
-    rhs = F.transform(v, lambda x: x * F.col(rating).cast("double"))
-    sums = rows.select(
-        F.col(entity).alias("_e"), array_to_vector(outer).alias("_g"), array_to_vector(rhs).alias("_b")
-    ).groupBy("_e").agg(
-        F.count(F.lit(1)).alias("_n"), Summarizer.sum(F.col("_g")).alias("_g"), Summarizer.sum(F.col("_b")).alias("_b")
-    )
-    staged = sums.select("_e", "_n", vector_to_array("_g").alias("_g"), vector_to_array("_b").alias("_b"))
 
     def solve(batches):
-        import numpy as np
-        import pandas as pd
-
         for pdf in batches:
-            if pdf.empty:
-                yield pd.DataFrame({"_e": pdf["_e"], "_n": pdf["_n"], "features": pdf["_b"]})
-                continue
-            b = np.stack(pdf["_b"].to_numpy())
-            r = b.shape[1]
-            g = np.stack(pdf["_g"].to_numpy()).reshape(-1, r, r)
-            g = g + reg * pdf["_n"].to_numpy(dtype=np.float64)[:, None, None] * np.eye(r)[None, :, :]
-            x = np.linalg.solve(g, b[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"_e": pdf["_e"], "_n": pdf["_n"], "features": list(x)})
-
-    e_type = dict(rows.dtypes)[entity]
-    solved = staged.mapInPandas(solve, schema=f"_e {e_type}, _n bigint, features array<double>")
-    return solved.select(F.col("_e").alias(entity), F.col("_n").alias("n"), "features")
+            if not pdf.empty:
+                b = np.stack(pdf["rhs"].to_numpy())
+                gram = np.stack(pdf["gram"].to_numpy()).reshape(-1, b.shape[1], b.shape[1])
+                a = gram + reg * pdf["n"].to_numpy(dtype=np.float64)[:, None, None] * np.eye(b.shape[1])
+                yield pd.DataFrame({entity: pdf[entity], "n": pdf["n"], "features": list(np.linalg.solve(a, b[:, :, None])[:, :, 0])})
+
+    equations = normal_equations(rows, entity, features, F.col(rating))
+    return equations.mapInPandas(solve, schema=f"`{entity}` bigint, n bigint, features array<double>")
 
 
 @dataclass

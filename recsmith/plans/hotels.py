@@ -9,7 +9,8 @@ from recsmith.functions.keys import parse_day_date, parse_month_date
 from recsmith.functions.text import INTEGER_PATTERN, is_decimal, is_int64, trim_spaces
 from recsmith.operators.ids import assign_dense_ids
 from recsmith.operators.relational import broadcast_if_small
-from recsmith.session import output_path, write_parquet
+from recsmith.operators.topk import top_k_per_group
+from recsmith.session import materialize, output_path, write_parquet
 from recsmith.sources.logs import parse_rating_csv
 from recsmith.sources.tables import read_table, read_text
 
@@ -298,6 +299,31 @@ def hotel_aspect_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def hotel_distinctive_words(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The k words that set a hotel's reviews apart most from those of all other hotels.
+
+    A word counts once for each review that has it. Words that are more frequent in the hotel's reviews than in all
+    reviews are ranked by the log-likelihood ratio of hotel and word being independent.
+    """
+    reviews = read_table(spark, sf_dir, "hotel_reviews").select("id", F.col("offering_id").alias("hotel"), "text")
+    once = reviews.where("hotel is not null and text is not null").dropDuplicates(["id"])
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")), F.lower))
+    # The empty word stands for the review itself, so that its counts are the numbers of reviews.
+    counts = once.select("hotel", F.explode(F.concat(words, F.array(F.lit("")))).alias("word")).groupBy("hotel", "word").agg(F.count("*").alias("n_with"))
+    counts = materialize(counts)
+    totals = counts.groupBy("word").agg(F.sum("n_with").alias("with_word"))
+    sizes = counts.where("word = ''").select("hotel", F.col("n_with").alias("own"))
+    everywhere = sizes.agg(F.sum("own")).first()[0] or 0
+    known = counts.where("word != ''").join(totals, "word").join(broadcast_if_small(sizes, LOOKUP_BROADCAST_ROWS), "hotel")
+    c, n, total, reviews_n = F.col("n_with"), F.col("own"), F.col("with_word"), F.lit(everywhere).cast("bigint")
+    exact = lambda count: count.cast("decimal(19,0)")
+    typical = known.where(exact(c) * exact(reviews_n) > exact(total) * exact(n))
+    cells = [(c, n, total), (n - c, n, reviews_n - total), (total - c, reviews_n - n, total), (reviews_n - n - total + c, reviews_n - n, reviews_n - total)]
+    terms = [F.when(seen > 0, seen * F.log(seen / (row.cast("double") * column / reviews_n))).otherwise(0.0) for seen, row, column in cells]
+    scored = typical.select("hotel", "word", "n_with", (2 * (terms[0] + terms[1] + terms[2] + terms[3])).alias("score"))
+    return top_k_per_group(scored, "hotel", "score", k, "word").select("hotel", F.col("rank").cast("int").alias("rank"), "word", "n_with", "score")
+
+
 def hotel_profile_publish(spark: SparkSession, sf_dir: str, newest: int = 5, out_dir: str | None = None) -> DataFrame:
     """One profile per hotel, written as JSON lines: name, review count, a map of aspect scores, the newest reviews.
 

@@ -19,6 +19,7 @@ from recsmith.operators.factors import (
 )
 from recsmith.operators.ids import assign_dense_ids
 from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics, regression_metrics
+from recsmith.operators.reasons import strongest_reasons
 from recsmith.operators.topk import nest_ranked, top_k_by_dot
 from recsmith.operators.tuning import best_point, cross_validate
 from recsmith.plans.common import (
@@ -124,15 +125,40 @@ def movie_unseen_offers(spark: SparkSession, sf_dir: str, n: int = 10, out_dir:
     The model is the movie preset's on all ratings. Movies without a title are offered too. A user who
     has rated nearly everything gets what is left.
     """
+    _, _, best = _unseen_movies(spark, sf_dir, n)
+    titles = movie_catalog_load(spark, sf_dir).select("movie", "title")
+    offers = best.join(titles, "movie", "left").select("user", "rank", "movie", "title", "score")
+    return _publish_lines(offers, output_path(spark, "movie_unseen_offers", out_dir))
+
+
+def _unseen_movies(spark: SparkSession, sf_dir: str, n: int) -> tuple[DataFrame, FactorModel, DataFrame]:
+    """All ratings, the movie preset's model of them, and the n best unrated movies of each user."""
     rows = materialize(strict_ratings(spark, sf_dir))
     model = _fit(rows, "user", "movie", "rating", MOVIE_PRESET)
     rated = rows.select(F.col("user").alias("query"), F.col("movie").alias("candidate"))
     best = top_k_by_dot(model.users, model.items, n, out_query="user", out_candidate="movie", score_type="float", exclude=rated)
+    return rows, model, best
+
+
+def _publish_lines(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("errorifexists").json(path)
+    return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
+def movie_offer_reasons(spark: SparkSession, sf_dir: str, n: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The offers of unseen movies, each with the movie the user rated that speaks most for it, written as JSON lines.
+
+    ``contribution`` is the part of the score that comes from the user's ratings of that movie.
+    """
+    rows, model, best = _unseen_movies(spark, sf_dir, n)
+    best = materialize(best)
+    ratings = rows.select("user", F.col("movie").alias("item"), "rating")
+    reasons = strongest_reasons(best.withColumnRenamed("movie", "item"), ratings, model.items, MOVIE_PRESET["reg"])
     titles = movie_catalog_load(spark, sf_dir).select("movie", "title")
-    offers = best.join(titles, "movie", "left").select("user", "rank", "movie", "title", "score")
-    path = output_path(spark, "movie_unseen_offers", out_dir)
-    offers.write.mode("errorifexists").json(path)
-    return spark.read.schema(offers.schema).json(path)
+    named = best.join(reasons, ["user", "rank"]).join(titles, "movie", "left")
+    named = named.join(titles.select(F.col("movie").alias("because"), F.col("title").alias("because_title")), "because", "left")
+    offers = named.select("user", "rank", "movie", "title", "score", "because", "because_title", "contribution")
+    return _publish_lines(offers, output_path(spark, "movie_offer_reasons", out_dir))
 
 
 def movie_model_train_store(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

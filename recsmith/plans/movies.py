@@ -15,6 +15,7 @@ from recsmith.operators.ids import number_in_order
 from recsmith.operators.relational import broadcast_if_small
 from recsmith.operators.metrics import regression_metrics
 from recsmith.operators.topk import top_k_by_dot
+from recsmith.operators.traits import most_alike
 from recsmith.plans.common import SPLIT_SEED, TRAIN_BUCKETS, loose_ratings, rating_tagged, strict_ratings, write_tagged
 from recsmith.session import materialize, output_path, write_parquet
 from recsmith.sources.documents import merged_schema, path_types
@@ -399,6 +400,12 @@ def parse_movie_documents(lines: DataFrame) -> DataFrame:
     return read.withColumn("movie", movie).withColumn("error", F.when(F.col("movie").isNull(), F.lit("no movie")))
 
 
+def newest_documents(parsed: DataFrame) -> DataFrame:
+    """``(movie, doc)``: of each movie's readable documents the one that was updated last."""
+    newest = F.max_by("doc", F.struct("doc.updated", "line")).alias("doc")
+    return parsed.where(F.col("error").isNull()).groupBy("movie").agg(newest)
+
+
 def movie_catalog_load(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newest delivery of every movie's document: title, year, genres and directors.
 
@@ -408,14 +415,28 @@ def movie_catalog_load(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     path = output_path(spark, "movie_catalog_load", out_dir)
     parsed = write_parquet(parse_movie_documents(read_table(spark, sf_dir, "movie_docs")), f"{path}/parsed")
     parsed.where(F.col("error").isNotNull()).select("line", "error").write.mode("errorifexists").parquet(f"{path}/quarantine")
-    newest = F.max_by("doc", F.struct("doc.updated", "line")).alias("doc")
-    current = parsed.where(F.col("error").isNull()).groupBy("movie").agg(newest)
+    current = newest_documents(parsed)
     directors = F.transform(F.filter("doc.credits", lambda c: c["role"] == "director"), lambda c: c["name"])
     catalog = current.select("movie", "doc.title", "doc.year", "doc.genres", F.coalesce(directors, F.array().cast("array<string>")).alias("directors"))
     write_parquet(catalog, f"{path}/catalog").createOrReplaceTempView(CATALOG_VIEW)
     return spark.table(CATALOG_VIEW)
 
 
+def movie_similar_titles(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """For every catalog movie the k most similar ones by genres and credits, so that unrated movies get neighbours too.
+
+    A shared genre or credit counts the more, the fewer movies have it. Movies that share nothing have no row.
+    """
+    current = materialize(newest_documents(parse_movie_documents(read_table(spark, sf_dir, "movie_docs"))))
+    genres = F.transform("doc.genres", lambda g: F.to_json(F.array(g)))
+    credits = F.transform("doc.credits", lambda c: F.to_json(F.array(c["role"], c["name"])))
+    none = F.array().cast("array<string>")
+    traits = current.select("movie", F.explode(F.concat(F.coalesce(genres, none), F.coalesce(credits, none))).alias("trait"))
+    titles = current.select(F.col("movie").alias("similar"), F.col("doc.title").alias("similar_title"))
+    similar = most_alike(traits, "movie", "trait", k).withColumnRenamed("other", "similar")
+    return similar.join(titles, "similar").select("movie", "rank", "similar", "similar_title", "score")
+
+
 def movie_feed_schema(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which fields and types the movie feed really holds, counted in all documents.
 
@@ -434,5 +455,6 @@ __all__ = [
     "approx_movie_rating_quantiles", "fixed_factor_predictions", "regression_metrics_fixed",
     "item_factor_solve", "user_fold_in", "reconstruction_rmse", "als_iteration_trace",
     "fixed_factor_top_items", "fixed_factor_top_users", "cold_start_policies", "rating_curve_pairs",
-    "rating_curve_area", "movie_popularity", "movie_rating_trend", "movie_catalog_load", "movie_feed_schema",
+    "rating_curve_area", "movie_popularity", "movie_rating_trend", "movie_catalog_load", "movie_similar_titles",
+    "movie_feed_schema",
 ]
