@@ -29,11 +29,24 @@ def winnow(text: Column, gram_chars: int = GRAM_CHARS, window: int = WINDOW) ->
     ASCII white space is left out; positions count the other characters from 0, hashes have 32 bits. A text with
     fewer characters than a gram has one hash, of all its characters; one without any, or null, has none.
     """
-    dense = F.regexp_replace(text, "[ \\t\\n\\x0b\\f\\r]+", "")
-    kept = let(F.encode(dense, "UTF-32"), lambda points: let(_grams(points, gram_chars), lambda grams: _smallest(grams, window)))
     place = lambda k: F.shiftright(LAST - k.bitwiseAND(F.lit(LAST)), 2)
-    parts = F.transform(kept, lambda k: F.struct(F.shiftright(k, 31).alias("hash"), place(k).alias("position")))
-    return F.when(dense != "", parts).otherwise(F.array().cast("array<struct<hash:bigint,position:bigint>>"))
+    return F.transform(marks(text, gram_chars, window), lambda k: F.struct(_hash(k).alias("hash"), place(k).alias("position")))
+
+
+def marks(text: Column, gram_chars: int = GRAM_CHARS, window: int = WINDOW) -> Column:
+    """The same as ``array<long>``: one number for each kept hash and its position, quicker to compare and write in bulk."""
+    points = F.encode(F.regexp_replace(text, "[ \\t\\n\\x0b\\f\\r]+", ""), "UTF-32")
+    kept = let(points, lambda some: F.when(F.octet_length(some) > 0, let(_grams(some, gram_chars), lambda grams: _smallest(grams, window))))
+    return F.coalesce(F.array_distinct(kept), F.array().cast("array<bigint>"))
+
+
+def _hash(mark: Column) -> Column:
+    return F.shiftright(mark, 31)
+
+
+def hashes(marked: Column) -> Column:
+    """The hashes of marks, repeats included."""
+    return F.transform(marked, _hash)
 
 
 def _grams(points: Column, size: int) -> Column:
@@ -54,7 +67,7 @@ def _first(runs: Column, span: int) -> Column:
 def _smallest(grams: Column, window: int, span: int = 1) -> Column:
     """The smallest of each window, from those of two shorter windows that touch or overlap."""
     if span == window:
-        return F.array_distinct(_first(grams, window))
+        return _first(grams, window)
     step = min(span, window - span)
     longer = F.transform(grams, lambda left, i: F.least(left, F.get(grams, i + step)))
     return let(longer, lambda wider: _smallest(wider, window, span + step))
@@ -62,10 +75,14 @@ def _smallest(grams: Column, window: int, span: int = 1) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of common hashes among all different hashes of two fingerprints, from 0 to 1; 1 if both are empty."""
-    x, y = a["hash"], b["hash"]
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)))
+    return common_share(a["hash"], b["hash"])
+
+
+def common_share(x: Column, y: Column) -> Column:
+    """The same for two arrays of hashes."""
+    return F.when((F.size(x) == 0) & (F.size(y) == 0), 1.0).otherwise(F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)))
 
 
-def written(fingerprint: Column) -> Column:
-    """A fingerprint as text: each hash in hexadecimal digits with its position."""
-    return F.array_join(F.transform(fingerprint, lambda f: F.concat_ws(":", F.lower(F.hex(f["hash"])), f["position"])), " ")
+def written(marked: Column) -> Column:
+    """Marks as text, in decimal digits."""
+    return F.array_join(marked.cast("array<string>"), " ")
