@@ -84,5 +84,12 @@ def common_share(x: Column, y: Column) -> Column:
 
 
 def written(marked: Column) -> Column:
-    """Marks as text, in decimal digits."""
-    return F.array_join(marked.cast("array<string>"), " ")
+    """Marks as short text: base64 of 36 bits for each, in order.
+
+    The first bit is 1, three are the position modulo 8 and 32 the hash. In windows of up to 8 hashes, neighbouring
+    positions differ by 8 at most, so that all positions can be counted up from the first.
+    """
+    place = lambda k: F.shiftright(LAST - k.bitwiseAND(F.lit(LAST)), 2)
+    nine_digits = lambda k: F.hex(F.shiftleft(place(k).bitwiseAND(F.lit(7)) + 8, 32).bitwiseOR(_hash(k)))
+    lines = F.base64(F.unhex(F.array_join(F.transform(marked, nine_digits), "")))
+    return F.replace(lines, F.lit("\r\n"), F.lit(""))
