@@ -18,6 +18,7 @@ from recsmith.operators.metrics import PercentileRankEvaluator, ranking_metrics,
 from recsmith.operators.relational import cast_columns, flag_broken_ids, join_any_of, map_rows
 from recsmith.sources.files import scan_text_charset
 from recsmith.operators import topk
+from recsmith.operators import topk
 from recsmith.operators.topk import top_k_by_dot, top_k_per_group
 from recsmith.plans.points import cluster_report, fit_centres
 from recsmith.sources import logs
@@ -221,6 +222,12 @@ def test_top_k_by_dot_matches_brute_force(spark, block_size):
             assert got[(u, rank)] == (i, -neg)
 
 
+def test_each_vector_travels_to_few_tasks():
+    """600,000 queries and 1.2 million candidates make less than 20 million rows to send."""
+    parts, blocks = topk._grid(600_000, 1_200_000, 4096)
+    assert parts * blocks >= 48 and 600_000 * blocks + 1_200_000 * parts < 20_000_000
+
+
 @pytest.mark.parametrize("block_size", [7, 4096])
 def test_excluded_candidates_make_room_for_the_next_best(spark, block_size):
     rnd = random.Random(6)
