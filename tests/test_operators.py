@@ -20,7 +20,7 @@ from recsmith.sources.files import scan_text_charset
 from recsmith.operators import topk
 from recsmith.operators import topk
 from recsmith.operators.topk import top_k_by_dot, top_k_per_group
-from recsmith.plans.points import cluster_report, fit_centres
+from recsmith.plans.points import assign_to_centres, cluster_report, fit_centres
 from recsmith.sources import logs
 
 
@@ -316,3 +316,13 @@ def test_empty_inputs_give_null_metrics_and_zero_counts(spark, tmp_path):
         spark.createDataFrame([], "user long"),
     )
     assert map_row.first()["map"] is None and all(r["precision"] is None for r in per_k.collect())
+
+
+def test_valid_points_are_read_without_the_steps_that_explain_faults(spark):
+    lines = spark.range(20).select(F.format_string("1 1:%d 3:2.5", "id").alias("line"))
+    assigned = assign_to_centres(logs.valid(logs.parse_libsvm_lines(lines)), "features", [[0.0] * 8, [9.0] * 8])
+    assert [r["cluster"] for r in assigned.orderBy("features").collect()] == [int(2 * 9 * (i + 2.5) > 8 * 81) for i in range(20)]
+    plan = assigned._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("split(" in step for step in plan)
+    distances = [step for step in plan if "zip_with" in step]
+    assert distances and not any("regexp_extract" in step for step in distances)
