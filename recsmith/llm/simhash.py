@@ -57,13 +57,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     a row without an id takes its group's id, which is null if no member has one.
     """
     prints = docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle_words).alias("print"))
-    prints = write_parquet(prints, output_path(docs.sparkSession, "simhash"))
+    return _grouped(prints, max_bits).select("doc_id", _digits(F.col("print")).alias("fingerprint"), "group", "component_id")
+
+
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Rows of ``(doc_id, print)`` and any other columns, with ``group`` and ``component_id``; fingerprints are worked out once."""
+    prints = write_parquet(prints, output_path(prints.sparkSession, "simhash"))
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_links(distinct.select(F.col("print").alias("fingerprint")), max_bits))
     grouped = distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", "first_id", F.coalesce("root", "print").alias("group"))
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     members = grouped.select("print", "group").join(firsts, "group")
-    return prints.join(members, "print").select("doc_id", _digits(F.col("print")).alias("fingerprint"), "group", "component_id")
+    return prints.join(members, "print")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -72,12 +77,15 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     Groups and odd rows are as in :func:`near_duplicates`. Where several rows share that id, or no
     row of a group has an id, one of them stays. Columns stay as they are.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("group", _key(F.col("doc_id")).alias("_id"), "fingerprint")
-    keep = first.groupBy("group").agg(F.min(F.struct("_id", "fingerprint")).alias("kept")).select("kept._id", F.col("kept.fingerprint").alias("_print"))
-    tagged = docs.select(row(), _key(F.col("doc_id")).alias("_id"), _digits(simhash(F.col("text"), shingle_words)).alias("_print"))
+    # A row is found again by its id and a hash of its text, so that texts are fingerprinted only once.
+    text_hash = F.xxhash64("text").alias("_text")
+    groups = _grouped(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("print"), text_hash), max_bits)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    lowest = F.min(F.struct(_key(F.col("doc_id")).alias("_id"), _digits(F.col("print")), "_text")).alias("kept")
+    keep = first.groupBy("group").agg(lowest).select("kept._id", "kept._text")
+    tagged = docs.select(row(), _key(F.col("doc_id")).alias("_id"), text_hash)
     # Both steps need the same partitioning, so texts are shuffled once.
-    return tagged.join(keep, ["_id", "_print"], "left_semi").dropDuplicates(["_id", "_print"]).select(*fields(docs))
+    return tagged.join(keep, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*fields(docs))
 
 
 def _key(doc_id: Column) -> Column:

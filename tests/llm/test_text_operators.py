@@ -74,6 +74,8 @@ def test_near_duplicates_of_odd_rows(docs):
     assert len(empty) == 4 and {r["component_id"] for r in empty} == {4}
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns and kept.count() == len({r["group"] for r in rows})
+    # Fingerprints are stored, so the texts themselves don't go through Python a second time.
+    assert "Python" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("bucket_rows", [10_000, 1])
