@@ -8,7 +8,8 @@ over all of them by its members.
 
 Two sets of m < n members overlap by m at most. So the first pass only counts
 pairs of similar size, which gives every group a k-th best score to beat, and
-the second leaves out all pairs whose sizes can't reach it.
+the second leaves out all pairs whose sizes can't reach it. Both sizes travel with
+a pair's count, as their sum, so that a score needs no further join of all pairs.
 """
 
 from __future__ import annotations
@@ -37,37 +38,35 @@ def most_overlapping(members: DataFrame, group: str, member: str, k: int, prior:
     pairs = members.select(F.col(group).cast("long").alias("g"), F.col(member).alias("m")).dropna().distinct()
     pairs = materialize(pairs)
     sizes = materialize(pairs.groupBy("g").agg(F.count("*").alias("size")))
-    alike = _scored(_shared(pairs, sizes.withColumn("least", F.lit(0.0)), prior, alike=True), sizes, prior)
+    alike = _scored(_shared(pairs, sizes.withColumn("least", F.lit(0.0)), prior, alike=True), prior)
     alike = materialize(top_k_per_group(alike, "g", "score", k, "other"))
     least = alike.groupBy("g").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
     known = sizes.join(least, "g", "left").na.fill(0.0, ["least"])
-    rest = _scored(_shared(pairs, known, prior, alike=False), sizes, prior)
+    rest = _scored(_shared(pairs, known, prior, alike=False), prior)
     best = top_k_per_group(alike.drop("rank").unionByName(rest), "g", "score", k, "other")
     return best.select(F.col("g").alias(group), F.col("rank").cast("int").alias("rank"), "other", "shared", "score")
 
 
-def _scored(shared: DataFrame, sizes: DataFrame, prior: float) -> DataFrame:
+def _scored(shared: DataFrame, prior: float) -> DataFrame:
     """Each pair from both sides, with its score."""
-    own, other = sizes.select(F.col("g").alias("a"), F.col("size").alias("size_a")), sizes.select(F.col("g").alias("b"), F.col("size").alias("size_b"))
-    score = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared") + F.lit(prior))
-    both = shared.join(own, "a").join(other, "b").withColumn("score", score)
+    score = F.col("shared") / (F.col("sizes") - F.col("shared") + F.lit(prior))
     sides = F.explode(F.array(F.struct(F.col("a").alias("g"), F.col("b").alias("other")), F.struct(F.col("b").alias("g"), F.col("a").alias("other"))))
-    return both.select(sides.alias("side"), "shared", "score").select("side.*", "shared", "score")
+    return shared.select(sides.alias("side"), "shared", score.alias("score")).select("side.*", "shared", "score")
 
 
 def _shared(pairs: DataFrame, sizes: DataFrame, prior: float, alike: bool) -> DataFrame:
-    """``(a, b, shared)`` for pairs of groups a < b whose sizes are within the same power of two, or for all others that matter."""
+    """``(a, b, shared, sizes)`` for pairs of groups a < b whose sizes are within the same power of two, or for all others that matter."""
     listed = pairs.join(sizes, "g").groupBy("m").agg(F.collect_list(F.struct("g", "size", "least")).alias("groups")).where(F.size("groups") > 1)
     n = F.size("groups").cast("long")
     turns = F.ceil(n * n / (2 * TASK_PAIRS)).cast("int")
     dealt = listed.select("m", "groups", turns.alias("turns"), F.explode(F.sequence(F.lit(1), turns)).alias("turn")).repartition("m", "turn")
     asked = dealt.select((F.col("turn") - 1).alias("turn"), "turns", F.col("groups.g").alias("g"), F.col("groups.size").alias("size"), F.col("groups.least").alias("least"))
-    counted = asked.mapInArrow(lambda batches: _count_pairs(batches, prior, alike), "a long, b long, shared long")
-    return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    counted = asked.mapInArrow(lambda batches: _count_pairs(batches, prior, alike), "a long, b long, shared long, sizes long")
+    return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("sizes").alias("sizes"))
 
 
 def _count_pairs(batches: Iterable[pa.RecordBatch], prior: float, alike: bool) -> Iterator[pa.RecordBatch]:
-    """How many of the lists in each batch hold each pair of groups."""
+    """How many of the lists in each batch hold each pair of groups, and the sum of both groups' sizes."""
     for batch in batches:
         lists = [batch[name].flatten().to_numpy(zero_copy_only=False) for name in ("g", "size", "least")]
         groups, at = np.unique(lists[0], return_index=True)
@@ -88,4 +87,5 @@ def _count_pairs(batches: Iterable[pa.RecordBatch], prior: float, alike: bool) -
                 same = np.frexp(low)[1] == np.frexp(high)[1]
                 wanted = same if alike else ~same & (low / (high + prior) >= np.minimum(least[a], least[b]))
                 pair, shared = np.unique(a[wanted] * len(groups) + b[wanted], return_counts=True)
-                yield pa.record_batch([pa.array(groups[pair // len(groups)]), pa.array(groups[pair % len(groups)]), pa.array(shared)], names=["a", "b", "shared"])
+                a, b = pair // len(groups), pair % len(groups)
+                yield pa.record_batch([pa.array(groups[a]), pa.array(groups[b]), pa.array(shared), pa.array(size[a] + size[b])], names=["a", "b", "shared", "sizes"])

@@ -55,3 +55,10 @@ def test_similar_artists(spark, data_root, folder):
     assert sorted((r["artist"], r["rank"], r["similar"], r["shared"], r["score"]) for r in got) == brute_force(heard, 10, 10.0)
     names = {r["artist"]: r["name"] for r in music.artist_popularity(spark, sf).collect()}
     assert all(r["similar_name"] == names[r["similar"]] for r in got)
+
+
+def test_counted_pairs_are_scored_without_another_shuffle(spark):
+    """A pair's row holds all that its score needs, so the pairs of all groups are dealt out once only."""
+    scored = overlap._scored(spark.createDataFrame([(1, 2, 3, 9)], "a long, b long, shared long, sizes long"), 10.0)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, scored.collect())) == [(1, 2, 3, 3 / 16), (2, 1, 3, 3 / 16)]
