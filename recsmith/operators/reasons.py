@@ -23,7 +23,7 @@ def strongest_reasons(offers: DataFrame, ratings: DataFrame, items: DataFrame, r
     ``offers`` holds ``(user, rank, item)`` with ranks from 1, few per user, and ``ratings`` ``(user, item, rating)``; the
     terms of repeated ratings of an item add up. ``items`` is the model's table ``(id, features)``, ``reg`` its regularisation.
     """
-    factors = items.select(F.col("id").alias("item"), F.col("features").cast("array<double>").alias("v"))
+    factors = items.select(F.col("id").alias("item"), F.col("features").alias("v"))
     equations = normal_equations(ratings.join(factors, "item"), "user", "v", F.col("rating"))
     offered = offers.join(factors, "item").groupBy("user").agg(F.array_sort(F.collect_list(F.struct("rank", "v"))).alias("offered"))
     asked = equations.join(offered, "user").select("user", "n", "gram", F.col("offered.rank").alias("ranks"), F.flatten("offered.v").alias("v"))

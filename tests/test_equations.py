@@ -29,3 +29,12 @@ def test_no_batch_grows_before_the_shuffle():
         return sum(len(b[name].flatten()) for b in equations._sum_frequent([batch]) for name in ("v", "gram", "rhs"))
 
     assert sent(np.arange(100)) == 2000 and sent(np.zeros(100, np.int64)) == 420
+
+
+def test_single_precision_features_are_not_widened_for_the_shuffle(spark, monkeypatch):
+    rows = spark.createDataFrame([(e, [float(e), 2.0], 3.0) for e in (1, 1, 1, 2)], "e long, v array<float>, t double")
+    sent, given = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda frame, f, schema: sent.append(schema) or given(frame, f, schema))
+    got = equations.normal_equations(rows, "e", "v", F.col("t")).collect()
+    assert "v array<float>" in sent[0]
+    assert sorted(map(tuple, got)) == [(1, 3, [3.0, 6.0, 6.0, 12.0], [9.0, 18.0]), (2, 1, [4.0, 4.0, 4.0, 4.0], [6.0, 6.0])]
