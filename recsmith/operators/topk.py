@@ -155,7 +155,8 @@ def _within_reach(queries: DataFrame, found: DataFrame, candidates: DataFrame, k
         return pa.array(len(longest) - np.searchsorted(shortest_first * (1 + ROUNDING), needed))
 
     kth = found.groupBy("qid").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
-    asking = queries.join(kth, "qid", "left").withColumn("last", blocks_to_see("reach", F.coalesce("least", F.lit(0.0))))
+    # There is a row for every query, so they are never gathered in the driver to be broadcast.
+    asking = queries.join(kth.hint("merge"), "qid", "left").withColumn("last", blocks_to_see("reach", F.coalesce("least", F.lit(0.0))))
     return asking.where("last > 1").select("qid", "qv", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("last") - 1)).alias("block"), "least")
 
 

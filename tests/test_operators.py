@@ -245,6 +245,15 @@ def test_excluded_candidates_make_room_for_the_next_best(spark, block_size):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_scores_of_all_queries_are_not_gathered_in_the_driver(spark):
+    q = spark.createDataFrame([(u, [1.0], 1.0) for u in range(5)], "qid long, qv array<double>, reach double")
+    c = spark.createDataFrame([(0, 0, 2.0), (1, 1, 1.0)], "cid long, block long, size double")
+    found = spark.createDataFrame([(u, 0, 0.5) for u in range(5)], "qid long, cid long, score double")
+    asking = topk._within_reach(q, found, c, 1)
+    assert "Broadcast" not in asking._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["qid"], r["block"], r["least"]) for r in asking.collect()) == [(u, 1, 0.5) for u in range(5)]
+
+
 def test_blocks_out_of_reach_are_not_multiplied(spark):
     rnd = random.Random(7)
     item = lambda i: (i, [rnd.uniform(0.5, 1) * 0.9**i, rnd.uniform(0.5, 1) * 0.9**i])
