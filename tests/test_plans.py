@@ -41,3 +41,12 @@ def test_topk_filter_runs_before_the_shuffle(spark, sf001):
 def test_hotel_figures_do_not_read_review_texts(spark, sf001, name):
     scans = [line for line in _plan(getattr(hotels, name)(spark, sf001)).split("\n") if "FileScan" in line]
     assert scans and not any("Content" in line or "Title" in line or "text" in line.split("ReadSchema")[1] for line in scans)
+
+
+def test_log_lines_are_matched_once(spark):
+    from recsmith.plans.music import downsample_plays
+    from recsmith.sources import logs
+
+    lines = spark.createDataFrame([("1 2 3",)], "line string")
+    plays = downsample_plays(logs.valid(logs.parse_play_lines(lines)), 1.0)
+    assert _plan(plays).count("(?s)^") == 1
