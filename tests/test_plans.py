@@ -50,3 +50,15 @@ def test_log_lines_are_matched_once(spark):
     lines = spark.createDataFrame([("1 2 3",)], "line string")
     plays = downsample_plays(logs.valid(logs.parse_play_lines(lines)), 1.0)
     assert _plan(plays).count("(?s)^") == 1
+
+
+def test_ranking_metrics_gather_no_users_in_the_driver(spark):
+    from recsmith.plans.models import ranking_on_holdout
+
+    lists = spark.createDataFrame([(1, 1, 5), (1, 2, 6), (2, 1, 5)], "user bigint, rank int, movie bigint")
+    ratings = "user bigint, movie bigint, rating double"
+    train = spark.createDataFrame([(1, 5, 4.0), (3, 5, 4.0)], ratings)
+    report = ranking_on_holdout(lists, train, spark.createDataFrame([(1, 6, 4.0), (2, 5, 4.0)], ratings))
+    got = {(r["metric"], r["k"]): (r["value"], r["n_users"]) for r in report.collect()}
+    assert got["map", 0] == (0.5, 1) and got["precision", 1] == (0.0, 1) and len(got) == 7
+    assert "Broadcast" not in _plan(report)
