@@ -196,7 +196,7 @@ def _best_in_cells(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Rec
             if kinds[start] == CANDIDATE:
                 cell.offer(some)
             else:
-                cell.held[kinds[start]].append(some)
+                cell.hold(kinds[start], some)
     if cell is not None:
         yield cell.best()
 
@@ -216,6 +216,16 @@ class _Cell:
         self.held: tuple[list, list] = ([], [])
         self.ids = None
 
+    def hold(self, kind: int, batch: pa.RecordBatch) -> None:
+        """Take in queries or excluded pairs. Pairs are many, so only their ids are kept, without the batch around them."""
+        if kind == EXCLUDED:
+            pairs = batch.select(["id", "other"])
+            if pairs["id"].null_count or pairs["other"].null_count:
+                pairs = pa.Table.from_batches([pairs]).drop_null()
+            self.held[EXCLUDED].append(np.stack([pairs["id"].to_numpy(), pairs["other"].to_numpy()]))
+        else:
+            self.held[kind].append(batch)
+
     def _settle(self) -> None:
         """Arrays of all queries by id, and of the excluded pairs by candidate, once both are complete."""
         if not self.held[QUERY]:
@@ -230,8 +240,8 @@ class _Cell:
         self.found = np.full((len(order), self.k), np.iinfo(np.int64).max)
         self.seen = None
         if self.held[EXCLUDED]:
-            pairs = pa.Table.from_batches(self.held[EXCLUDED]).select(["id", "other"]).drop_null()
-            candidate, query = pairs["id"].to_numpy(), pairs["other"].to_numpy()
+            candidate, query = np.concatenate(self.held[EXCLUDED], axis=1)
+            self.held[EXCLUDED].clear()
             order = np.argsort(candidate, kind="stable")
             self.seen = candidate[order], query[order]
         self.held = ([], [])

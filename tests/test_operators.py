@@ -335,3 +335,18 @@ def test_valid_points_are_read_without_the_steps_that_explain_faults(spark):
     assert not any("split(" in step for step in plan)
     distances = [step for step in plan if "zip_with" in step]
     assert distances and not any("regexp_extract" in step for step in distances)
+
+
+def test_excluded_pairs_are_held_as_ids_alone():
+    import numpy as np
+    import pyarrow as pa
+
+    n = 1000
+    columns = {"cell": np.zeros(n, np.int32), "kind": np.full(n, topk.EXCLUDED, np.int32), "id": np.arange(n), "other": np.arange(n), "size": np.zeros(n)}
+    before = pa.total_allocated_bytes()
+    batch = pa.RecordBatch.from_pandas(pa.table(columns).to_pandas())
+    cell = topk._Cell(3)
+    cell.hold(topk.EXCLUDED, batch)
+    del batch
+    assert pa.total_allocated_bytes() == before
+    assert [pairs.nbytes for pairs in cell.held[topk.EXCLUDED]] == [16 * n]
