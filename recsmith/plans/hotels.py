@@ -17,6 +17,8 @@ from recsmith.sources.tables import read_table, read_text
 HOTEL_ID_SCHEMA = "userId bigint, hotelId bigint, rating double"
 # Largest lookup table (rows) that a job broadcasts instead of shuffling.
 LOOKUP_BROADCAST_ROWS = 2_000_000
+# Reviews whose words a task counts at a time.
+REVIEWS_PER_TASK = 20_000
 
 
 def docs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -306,11 +308,13 @@ def hotel_distinctive_words(spark: SparkSession, sf_dir: str, k: int = 10) -> Da
     reviews are ranked by the log-likelihood ratio of hotel and word being independent.
     """
     reviews = read_table(spark, sf_dir, "hotel_reviews").select("id", F.col("offering_id").alias("hotel"), "text")
-    once = reviews.where("hotel is not null and text is not null").dropDuplicates(["id"])
+    # More reviews make more tasks, not larger ones: each holds the words of so many reviews.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-reviews.count() // REVIEWS_PER_TASK))
+    once = reviews.where("hotel is not null and text is not null").repartition(tasks, "id").dropDuplicates(["id"])
     words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")), F.lower))
     # The empty word stands for the review itself, so that its counts are the numbers of reviews.
-    counts = once.select("hotel", F.explode(F.concat(words, F.array(F.lit("")))).alias("word")).groupBy("hotel", "word").agg(F.count("*").alias("n_with"))
-    counts = materialize(counts)
+    found = once.select("hotel", F.explode(F.concat(words, F.array(F.lit("")))).alias("word"))
+    counts = materialize(found.repartition(tasks, "hotel", "word").groupBy("hotel", "word").agg(F.count("*").alias("n_with")))
     totals = counts.groupBy("word").agg(F.sum("n_with").alias("with_word"))
     sizes = counts.where("word = ''").select("hotel", F.col("n_with").alias("own"))
     everywhere = sizes.agg(F.sum("own")).first()[0] or 0

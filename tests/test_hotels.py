@@ -63,3 +63,13 @@ def test_hotel_profiles(spark, data_root, folder, tmp_path):
         newest = sorted(latest.get(hotel, []), key=lambda x: x[:2], reverse=True)[:5]
         assert [(x["date"], x["id"], x["title"]) for x in r["latest"]] == newest
         assert r["name"] == names.get(hotel) and r["scores"] == scores.get(hotel, {})
+
+
+def test_more_reviews_make_more_tasks(spark, sf001, monkeypatch):
+    counted = []
+    materialize = hotels.materialize
+    monkeypatch.setattr(hotels, "REVIEWS_PER_TASK", 10)
+    monkeypatch.setattr(hotels, "materialize", lambda df: counted.append(materialize(df)) or counted[-1])
+    hotels.hotel_distinctive_words(spark, sf001)
+    n = spark.read.parquet(f"{sf001}/hotel_reviews.parquet").count()
+    assert n > 100 and counted[0].rdd.getNumPartitions() == -(-n // 10)
